@@ -1,0 +1,45 @@
+"""Warehouse jobs against independently written DuckDB SQL on the sf0.01 tables."""
+
+import pytest
+
+from dinelake.operators.reference_sql import sql
+from dinelake.plans import warehouse as wh
+from tests.helpers import assert_same_rows
+
+JOBS = {
+    "dim_merchant": wh.dim_merchant,
+    "dim_user": wh.dim_user,
+    "fact_behavior": wh.fact_behavior,
+    "behavior_wide": wh.behavior_wide,
+    "merchant_stats": wh.merchant_stats,
+    "user_stats": wh.user_stats,
+    "area_stats": wh.area_stats,
+    "user_merchant_match": wh.user_merchant_match,
+    "merchant_ranking": wh.merchant_ranking,
+    "user_value": wh.user_value,
+    "area_business": wh.area_business,
+    "recommendation_input": wh.recommendation_input,
+    "business_overview": wh.business_overview,
+    "business_overview_compat": wh.business_overview_compat,
+    "top_merchants": wh.top_merchants,
+    "preference_distribution": wh.preference_distribution,
+    "lookup_users": wh.lookup_users,
+    "area_report": wh.area_report,
+    "warehouse_refresh": wh.warehouse_refresh,
+    "overview_report": wh.overview_report,
+    "read_mart_snapshot": wh.read_mart_snapshot,
+    "overwrite_fact_partitions": wh.overwrite_fact_partitions,
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, data_dir, name):
+    source = f"{data_dir}/sf0.01"
+    n = assert_same_rows(JOBS[name](spark, source), sql(name), source)
+    assert n > 0
+
+
+@pytest.mark.parametrize("name", ["merchant_stats", "user_merchant_match", "area_stats", "business_overview"])
+def test_odd_rows_match_reference_sql(spark, data_dir, name):
+    source = f"{data_dir}/odd"
+    assert_same_rows(JOBS[name](spark, source), sql(name), source)
