@@ -199,20 +199,18 @@ def filtering_band(price_tag: Column) -> Column:
     return F.when(price_tag.isin(rules.BUDGET, rules.MID_RANGE, rules.PREMIUM), price_tag)
 
 
-def recommend_by_tags(requests: DataFrame, merchants: DataFrame, n: int = 5,
-                      lexicon: dict[str, list[str]] | None = None) -> DataFrame:
-    """Top ``n`` merchants per request from its cuisine and price tags, with fallbacks.
+def tag_lists(pairs: DataFrame, merchants: DataFrame, n: int = 5,
+              lexicon: dict[str, list[str]] | None = None) -> DataFrame:
+    """Top ``n`` merchants for each distinct ``(cuisine_tag, price_tag)`` pair, with fallbacks.
 
     (1) A non-empty cuisine tag keeps merchants whose name contains one of its
     keywords, unless none does.  (2) A band price tag keeps merchants in that band
     of average order amount.  (3) If nothing is left, all merchants.  (4) Popularity
-    order.  Results depend only on the (cuisine, price) tag pair, so they are
-    computed once per distinct pair and joined back to the requests.
+    order.
     """
-    reqs = requests.select("request_id", "user_id", "cuisine_tag", "price_tag").dropDuplicates(["request_id"])
+    key = ["cuisine_tag", "price_tag"]
     m = merchants.select(*MERCHANT_COLUMNS).withColumn("_band", price_band(F.col("avg_order_amount")))
-    pairs = reqs.select("cuisine_tag", "price_tag").distinct() \
-        .withColumn("_filter", filtering_band(F.col("price_tag")))
+    pairs = pairs.select(*key).distinct().withColumn("_filter", filtering_band(F.col("price_tag")))
     matches = name_keyword_matches(cuisine_keywords(pairs, lexicon), merchants)
     matched_tags = matches.select("cuisine_tag").distinct().withColumn("_has", F.lit(True))
     pairs = pairs.join(matched_tags, "cuisine_tag", "left") \
@@ -222,10 +220,9 @@ def recommend_by_tags(requests: DataFrame, merchants: DataFrame, n: int = 5,
     tagged = (pairs.where("_has").join(matches, "cuisine_tag")
                    .join(m, "merchant_id")
                    .where(F.col("_filter").isNull() | (F.col("_band") == F.col("_filter"))))
-    key = ["cuisine_tag", "price_tag"]
     tagged_top = top_k_per_group(tagged, key, popularity_order(), n, "rank")
 
-    # Pairs without a usable cuisine: all merchants in the price band.
+    # Pairs without a usable cuisine: all merchants in the price band (a bounded top-n per band).
     band_top = top_k_per_group(m, ["_band"], popularity_order(), n, "rank") \
         .withColumnRenamed("_band", "_filter")
     untagged = pairs.where(~F.col("_has")).join(band_top, "_filter")
@@ -236,12 +233,27 @@ def recommend_by_tags(requests: DataFrame, merchants: DataFrame, n: int = 5,
     empty = pairs.join(answered, pairs["cuisine_tag"].eqNullSafe(answered["cuisine_tag"])
                        & pairs["price_tag"].eqNullSafe(answered["price_tag"]), "left_anti")
     fallback = _popular_for(empty.select(*key), merchants, n).select(*key, *LIST_COLUMNS[:-1])
-    lists = chosen.unionByName(fallback)
+    return chosen.unionByName(fallback).withColumn("strategy", F.lit(TAGS))
 
-    out = reqs.join(lists, (reqs["cuisine_tag"].eqNullSafe(lists["cuisine_tag"]))
-                    & (reqs["price_tag"].eqNullSafe(lists["price_tag"])))
-    return out.select("request_id", "user_id", F.col("rank").cast("int"), *MERCHANT_COLUMNS,
-                      F.lit(TAGS).alias("strategy"))
+
+def join_on_tags(left: DataFrame, lists: DataFrame) -> DataFrame:
+    """Rows of ``left`` paired with the list of their (cuisine_tag, price_tag), NULL-safe."""
+    right = lists.withColumnRenamed("cuisine_tag", "_c").withColumnRenamed("price_tag", "_p")
+    cond = left["cuisine_tag"].eqNullSafe(right["_c"]) & left["price_tag"].eqNullSafe(right["_p"])
+    return left.join(right, cond).drop("_c", "_p")
+
+
+def recommend_by_tags(requests: DataFrame, merchants: DataFrame, n: int = 5,
+                      lexicon: dict[str, list[str]] | None = None) -> DataFrame:
+    """Tag-based top ``n`` per distinct request (see ``tag_lists``).
+
+    Results depend only on the (cuisine, price) tag pair, so they are computed once
+    per distinct pair and joined back to the requests.
+    """
+    reqs = requests.select("request_id", "user_id", "cuisine_tag", "price_tag").dropDuplicates(["request_id"])
+    lists = tag_lists(reqs, merchants, n, lexicon)
+    return join_on_tags(reqs, lists).select("request_id", "user_id", F.col("rank").cast("int"),
+                                            *MERCHANT_COLUMNS, "strategy")
 
 
 # ---------------------------------------------------------------- merging and display
@@ -334,3 +346,25 @@ def interaction_pivot(matrix: DataFrame, top: DataFrame) -> DataFrame:
                           lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)))
     return users.select("user_id", F.when(F.col("_n") > 0, weights)
                         .otherwise(F.array().cast("array<double>")).alias("weights"))
+
+
+def recommend_for_messages(types: DataFrame, user_ids: DataFrame, tags: DataFrame,
+                           interactions: DataFrame, merchants: DataFrame, n: int = 5) -> DataFrame:
+    """Answer each message with the recommender its request type names.
+
+    ``collaborative`` uses the message's user id (an unknown id gets the popular
+    list), ``by_tags`` its cuisine and price range, ``popular`` the global list;
+    other types get no rows.
+    """
+    key = ["thread_id", "turn"]
+    typed = types.select(*key, "request_type")
+    collab = typed.where(F.col("request_type") == COLLABORATIVE).join(user_ids.select(*key, "user_id"), key)
+    cf = recommend_cf(collab.select("user_id"), interactions, merchants, n)
+    cf_rows = collab.join(cf, "user_id")
+    by_tags = typed.where(F.col("request_type") == "by_tags").join(
+        tags.select(*key, F.col("cuisine").alias("cuisine_tag"), F.col("price_range").alias("price_tag")), key)
+    tag_rows = join_on_tags(by_tags, tag_lists(by_tags, merchants, n))
+    popular = _popular_for(typed.where(F.col("request_type") == POPULAR), merchants, n)
+    cols = [*key, "request_type", F.col("rank").cast("int").alias("rank"), "merchant_id", "merchant_name",
+            "score", "strategy"]
+    return cf_rows.select(*cols).unionByName(tag_rows.select(*cols)).unionByName(popular.select(*cols))
