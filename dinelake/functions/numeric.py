@@ -14,6 +14,7 @@ MONEY = "decimal(38,10)"
 COUNT = "decimal(20,0)"
 
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
 
 
 def col_of(col: Column | str) -> Column:
@@ -49,5 +50,6 @@ def parse_plain_number(text: Column) -> Column:
 
 def coerce_to_number(text: Column) -> Column:
     """A double from text, where a missing, empty, non-numeric or NaN value becomes 0."""
-    value = F.trim(text).try_cast("double")
+    trimmed = F.trim(text)
+    value = F.when(trimmed.rlike(NUMBER), trimmed.try_cast("double"))
     return F.when(value.isNull() | F.isnan(value), F.lit(0.0)).otherwise(value)
