@@ -25,8 +25,9 @@ def _is(type_: str) -> Column:
     return F.col("behavior_type") == type_
 
 
-def event_totals(fact: DataFrame, key: str | list[str], with_rating: bool = False) -> DataFrame:
-    """Orders, order amount (decimal), views, favourites, reviews (and rating sum) per key."""
+def event_totals(fact: DataFrame, key: str | list[str], with_rating: bool = False,
+                 with_events: bool = False) -> DataFrame:
+    """Orders, order amount (decimal), views, favourites, reviews (rating sum, all events) per key."""
     aggs = [
         F.count_if(_is(rules.ORDER)).alias("orders"),
         F.sum(F.when(_is(rules.ORDER), F.coalesce(money("amount"), money_zero()))).alias("amount"),
@@ -37,6 +38,8 @@ def event_totals(fact: DataFrame, key: str | list[str], with_rating: bool = Fals
     if with_rating:
         aggs.append(F.sum(F.when(_is(rules.REVIEW), F.coalesce(money("rating"), money_zero())))
                     .alias("rating_sum"))
+    if with_events:
+        aggs.append(F.count(F.lit(1)).alias("events"))
     return fact.groupBy(key).agg(*aggs)
 
 
