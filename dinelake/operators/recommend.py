@@ -368,3 +368,49 @@ def recommend_for_messages(types: DataFrame, user_ids: DataFrame, tags: DataFram
     cols = [*key, "request_type", F.col("rank").cast("int").alias("rank"), "merchant_id", "merchant_name",
             "score", "strategy"]
     return cf_rows.select(*cols).unionByName(tag_rows.select(*cols)).unionByName(popular.select(*cols))
+
+
+def approx_similar_users(matrix: DataFrame, k: int = 5, hot_fraction: float = 0.05,
+                         shortlist: int | None = None) -> DataFrame:
+    """Approximate ``k`` nearest users (similarity > 0) for every user of the matrix.
+
+    Pairs through ordinary merchants come from the sparse self-join.  A hot merchant
+    (held by more than ``hot_fraction`` of the users) would make that join
+    quadratic, so its users are paired only with its shortlist: the ``shortlist``
+    users most concentrated on it (weight / vector norm, ties to the larger id).
+    For two users sharing only that merchant, cosine = concentration(a) x
+    concentration(b), so the shortlist holds exactly their best partners.  Every
+    candidate pair is scored with its exact cosine over all shared merchants.
+    """
+    shortlist = shortlist or 4 * (k + 1)
+    norms = matrix.groupBy("user_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    n_users = matrix.agg(F.count_distinct("user_id").alias("_users"))
+    degree = matrix.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("_deg"))
+    degree = attach_scalar(degree, n_users).withColumn("_hot", F.col("_deg") > F.col("_users") * hot_fraction)
+    rows = matrix.join(degree.select("merchant_id", "_hot"), "merchant_id")
+    cold = rows.where(~F.col("_hot")).select("user_id", "merchant_id")
+    via_cold = (cold.join(cold.withColumnRenamed("user_id", "other_user_id"), "merchant_id")
+                    .where(F.col("user_id") != F.col("other_user_id"))
+                    .select("user_id", "other_user_id"))
+    hot = rows.where(F.col("_hot")).join(norms, "user_id") \
+        .withColumn("_conc", F.col("weight") / F.col("norm"))
+    best = top_k_per_group(hot, ["merchant_id"], [F.col("_conc").desc(), F.col("user_id").desc()],
+                           shortlist, "_r").select("merchant_id", F.col("user_id").alias("other_user_id"))
+    via_hot = (hot.select("user_id", "merchant_id").join(best, "merchant_id")
+                  .where(F.col("user_id") != F.col("other_user_id"))
+                  .select("user_id", "other_user_id"))
+    pairs = via_cold.unionByName(via_hot).distinct()
+    mine = matrix.select("user_id", "merchant_id", F.col("weight").cast(WEIGHT).alias("wa"))
+    theirs = matrix.select(F.col("user_id").alias("other_user_id"), "merchant_id",
+                           F.col("weight").cast(WEIGHT).alias("wb"))
+    dots = (pairs.join(mine, "user_id").join(theirs, ["other_user_id", "merchant_id"])
+                 .groupBy("user_id", "other_user_id").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
+    sims = (dots.join(norms.select("user_id", F.col("norm").alias("na")), "user_id")
+                .join(norms.select(F.col("user_id").alias("other_user_id"), F.col("norm").alias("nb")),
+                      "other_user_id")
+                .select("user_id", "other_user_id",
+                        (F.col("dot").cast("double") / (F.col("na") * F.col("nb"))).alias("similarity")))
+    ranked = top_k_per_group(sims, ["user_id"], [F.round("similarity", 9).desc(), F.col("other_user_id").desc()],
+                             k, "neighbour_rank")
+    return ranked.select("user_id", F.col("neighbour_rank").cast("int"),
+                         F.col("other_user_id").alias("neighbour_id"), "similarity")

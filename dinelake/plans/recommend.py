@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dinelake.operators import marts as A
 from dinelake.operators import recommend as R
@@ -121,7 +122,7 @@ def recommend_all_users(spark: SparkSession, source_dir: str, dt: str = P.RUN_DA
     everyone = i.interactions.select("user_id").distinct()
     recs = R.recommend_cf(everyone, i.interactions, i.merchants).withColumn("dt", F.lit(dt))
     wh.write_snapshot(recs, SERVING, "user_recommendations")
-    schema = RECOMMENDATION.add("dt", "string")
+    schema = T.StructType([*RECOMMENDATION.fields, T.StructField("dt", T.StringType())])
     return wh.read_snapshot(SERVING, "user_recommendations", schema, dt).drop("dt")
 
 
@@ -131,3 +132,8 @@ def interaction_pivot(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE
     s = P.summary_from_source(spark, source_dir, dt)
     top = reports.top_merchants(s.merchant_stats, 10)
     return R.interaction_pivot(R.interaction_matrix(i.interactions), top)
+
+
+def approx_similar_users(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE, k: int = 5) -> DataFrame:
+    """Approximate five nearest users of every matrix user, each scored with its exact cosine."""
+    return R.approx_similar_users(R.interaction_matrix(inputs(spark, source_dir, dt).interactions), k)
