@@ -27,8 +27,6 @@ MERCHANT_COLUMNS = ["merchant_id", "merchant_name", "area", "score", "total_orde
 LIST_COLUMNS = ["rank", *MERCHANT_COLUMNS, "strategy"]
 COLLABORATIVE, POPULAR, TAGS = "collaborative", "popular", "tags"
 
-# Exact decimal for weights inside dot products, so sums do not depend on row order.
-WEIGHT = "decimal(20,8)"
 
 
 def merchant_table(merchant_stats: DataFrame) -> DataFrame:
@@ -49,28 +47,40 @@ def targets_in_matrix(targets: DataFrame, matrix: DataFrame) -> DataFrame:
     return ids.join(matrix.select("user_id").distinct(), "user_id", "left_semi")
 
 
-def user_similarity(matrix: DataFrame, targets: DataFrame) -> DataFrame:
+def _salted_pairs(mine: DataFrame, theirs: DataFrame, salts: int) -> DataFrame:
+    """Join target rows to all rows of the same merchant, spread over ``salts`` buckets of the other user.
+
+    A merchant held by many users would otherwise produce all of its pairs in one
+    task: the other side is split by a hash of the other user's id and the (much
+    smaller) target side is repeated once per bucket.
+    """
+    mine = mine.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    theirs = theirs.withColumn("_salt", F.pmod(F.xxhash64("other_user_id"), F.lit(salts)).cast("int"))
+    return mine.join(theirs, ["merchant_id", "_salt"]).drop("_salt")
+
+
+def user_similarity(matrix: DataFrame, targets: DataFrame, salts: int = 16) -> DataFrame:
     """Cosine similarity of each target user to every other user sharing a merchant.
 
     Only the targets' rows start the join on merchant, so the work is
     (target rows x users of their merchants), never all pairs of the matrix.
-    Dot products are summed as decimals and norms are shared by both orders of a
-    pair, which makes the result exactly symmetric.
+    Weights are counts (or their means), so double products sum exactly in any
+    order for whole counts; the cosine is rounded to 12 places, which keeps it
+    repeatable and symmetric.
     """
     norms = matrix.groupBy("user_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
     mine = (matrix.join(targets_in_matrix(targets, matrix), "user_id", "left_semi")
-                  .select("user_id", "merchant_id", F.col("weight").cast(WEIGHT).alias("wa")))
-    theirs = matrix.select(F.col("user_id").alias("other_user_id"), "merchant_id",
-                           F.col("weight").cast(WEIGHT).alias("wb"))
-    dots = (mine.join(theirs, "merchant_id")
-                .where(F.col("user_id") != F.col("other_user_id"))
-                .groupBy("user_id", "other_user_id")
-                .agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
+                  .select("user_id", "merchant_id", F.col("weight").alias("wa")))
+    theirs = matrix.select(F.col("user_id").alias("other_user_id"), "merchant_id", F.col("weight").alias("wb"))
+    dots = (_salted_pairs(mine, theirs, salts)
+            .where(F.col("user_id") != F.col("other_user_id"))
+            .groupBy("user_id", "other_user_id")
+            .agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
     na = norms.select("user_id", F.col("norm").alias("na"))
     nb = norms.select(F.col("user_id").alias("other_user_id"), F.col("norm").alias("nb"))
     sims = dots.join(na, "user_id").join(nb, "other_user_id")
     return sims.select("user_id", "other_user_id",
-                       (F.col("dot").cast("double") / (F.col("na") * F.col("nb"))).alias("similarity"))
+                       F.round(F.col("dot") / (F.col("na") * F.col("nb")), 12).alias("similarity"))
 
 
 def similar_users(matrix: DataFrame, targets: DataFrame, k: int = 5) -> DataFrame:
@@ -80,9 +90,11 @@ def similar_users(matrix: DataFrame, targets: DataFrame, k: int = 5) -> DataFram
     of pairing every target with every user, the ``k + 1`` largest user ids are
     added as zero-similarity candidates: at most ``p`` of them are real neighbours
     and one is the target itself, so a target with ``p`` positive neighbours always
-    finds the ``k - p`` zero-similarity users it needs among them.
+    finds the ``k - p`` zero-similarity users it needs among them.  The real pairs
+    are cut to their top ``k`` per target before the padding is added.
     """
-    sims = user_similarity(matrix, targets)
+    order = [F.col("similarity").desc(), F.col("other_user_id").desc()]
+    best = top_k_per_group(user_similarity(matrix, targets), ["user_id"], order, k, "_r").drop("_r")
     users = matrix.select("user_id").distinct()
     padding = (users.orderBy(F.col("user_id").desc()).limit(k + 1)
                     .agg(F.collect_list("user_id").alias("pad_ids")))
@@ -90,11 +102,9 @@ def similar_users(matrix: DataFrame, targets: DataFrame, k: int = 5) -> DataFram
               .select("user_id", F.explode("pad_ids").alias("other_user_id"),
                       F.lit(0.0).alias("similarity"))
               .where(F.col("user_id") != F.col("other_user_id")))
-    candidates = (sims.unionByName(padded)
+    candidates = (best.unionByName(padded)
                       .groupBy("user_id", "other_user_id").agg(F.max("similarity").alias("similarity")))
-    ranked = top_k_per_group(
-        candidates, ["user_id"],
-        [F.round("similarity", 9).desc(), F.col("other_user_id").desc()], k, "neighbour_rank")
+    ranked = top_k_per_group(candidates, ["user_id"], order, k, "neighbour_rank")
     return ranked.select("user_id", F.col("neighbour_rank").cast("int"),
                          F.col("other_user_id").alias("neighbour_id"), "similarity")
 
@@ -400,17 +410,16 @@ def approx_similar_users(matrix: DataFrame, k: int = 5, hot_fraction: float = 0.
                   .where(F.col("user_id") != F.col("other_user_id"))
                   .select("user_id", "other_user_id"))
     pairs = via_cold.unionByName(via_hot).distinct()
-    mine = matrix.select("user_id", "merchant_id", F.col("weight").cast(WEIGHT).alias("wa"))
-    theirs = matrix.select(F.col("user_id").alias("other_user_id"), "merchant_id",
-                           F.col("weight").cast(WEIGHT).alias("wb"))
+    mine = matrix.select("user_id", "merchant_id", F.col("weight").alias("wa"))
+    theirs = matrix.select(F.col("user_id").alias("other_user_id"), "merchant_id", F.col("weight").alias("wb"))
     dots = (pairs.join(mine, "user_id").join(theirs, ["other_user_id", "merchant_id"])
                  .groupBy("user_id", "other_user_id").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
     sims = (dots.join(norms.select("user_id", F.col("norm").alias("na")), "user_id")
                 .join(norms.select(F.col("user_id").alias("other_user_id"), F.col("norm").alias("nb")),
                       "other_user_id")
                 .select("user_id", "other_user_id",
-                        (F.col("dot").cast("double") / (F.col("na") * F.col("nb"))).alias("similarity")))
-    ranked = top_k_per_group(sims, ["user_id"], [F.round("similarity", 9).desc(), F.col("other_user_id").desc()],
+                        F.round(F.col("dot") / (F.col("na") * F.col("nb")), 12).alias("similarity")))
+    ranked = top_k_per_group(sims, ["user_id"], [F.col("similarity").desc(), F.col("other_user_id").desc()],
                              k, "neighbour_rank")
     return ranked.select("user_id", F.col("neighbour_rank").cast("int"),
                          F.col("other_user_id").alias("neighbour_id"), "similarity")
