@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dinelake.operators import marts as A
 from dinelake.operators import recommend as R
 from dinelake.operators import reports
 from dinelake.plans import warehouse as P
@@ -34,15 +33,11 @@ class RecommenderInputs:
 
 def inputs(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE,
            warehouse: str | None = None) -> RecommenderInputs:
-    """Write the marts recommenders need for ``dt`` and return them read back, with the requests."""
-    wh = Warehouse.for_source(spark, source_dir, warehouse)
-    s = P.summary_from_source(spark, source_dir, dt)
-    stats = P._snapshot(wh, "merchant_stats", s.merchant_stats, dt)
-    match = P._snapshot(wh, "user_merchant_match", s.match, dt)
-    users = P._snapshot(wh, "user_stats", s.user_stats, dt)
-    rec_input = P._snapshot(wh, "recommendation_input", A.recommendation_input(match, dt), dt)
-    value = P._snapshot(wh, "user_value", A.user_value(users, match, dt), dt)
-    return RecommenderInputs(R.merchant_table(stats), rec_input, value,
+    """The stored marts recommenders need for ``dt`` (rebuilt when the raw files changed), with the requests."""
+    s = P.stored_layers(spark, source_dir, dt, warehouse)
+    rec_input = P.stored_mart(spark, source_dir, "recommendation_input", dt, warehouse)
+    value = P.stored_mart(spark, source_dir, "user_value", dt, warehouse)
+    return RecommenderInputs(R.merchant_table(s.merchant_stats), rec_input, value,
                              read_source(spark, source_dir, "rec_requests"))
 
 
@@ -78,8 +73,7 @@ def recommend_cf(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE, n:
 
 def recommend_popular(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE, n: int = 5) -> DataFrame:
     """The global top five merchants."""
-    s = P.summary_from_source(spark, source_dir, dt)
-    return R.recommend_popular(R.merchant_table(s.merchant_stats), n)
+    return R.recommend_popular(inputs(spark, source_dir, dt).merchants, n)
 
 
 def recommend_by_tags(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE, n: int = 5) -> DataFrame:
@@ -129,8 +123,7 @@ def recommend_all_users(spark: SparkSession, source_dir: str, dt: str = P.RUN_DA
 def interaction_pivot(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE) -> DataFrame:
     """Dense weights of every matrix user over the ten most popular merchants."""
     i = inputs(spark, source_dir, dt)
-    s = P.summary_from_source(spark, source_dir, dt)
-    top = reports.top_merchants(s.merchant_stats, 10)
+    top = reports.top_merchants(P.stored_layers(spark, source_dir, dt).merchant_stats, 10)
     return R.interaction_pivot(R.interaction_matrix(i.interactions), top)
 
 

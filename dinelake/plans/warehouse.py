@@ -21,12 +21,13 @@ from dinelake.schemas import (AREA_BUSINESS, AREA_STATS, BEHAVIOR_WIDE, BUSINESS
                               DIM_MERCHANT, DIM_USER, FACT_BEHAVIOR, MERCHANT_RANKING,
                               MERCHANT_STATS, RECOMMENDATION_INPUT, USER_MERCHANT_MATCH,
                               USER_STATS, USER_VALUE)
-from dinelake.sources.warehouse import Warehouse, read_source
+from dinelake.sources.warehouse import Warehouse, read_source, source_fingerprint
 
 # Run date stamped on snapshots when a job is not given one.
 RUN_DATE = "2026-04-01"
 
 DETAIL, SUMMARY, MARTS = "detail", "summary", "marts"
+RAW_TABLES = ["merchant_raw", "user_raw", "behavior_raw"]
 
 SNAPSHOT_SCHEMAS = {
     "merchant_stats": MERCHANT_STATS, "user_stats": USER_STATS, "area_stats": AREA_STATS,
@@ -135,6 +136,37 @@ def write_marts(wh: Warehouse, s: SummaryLayer, dt: str) -> dict[str, DataFrame]
     return out
 
 
+def _marker(dt: str) -> str:
+    return f"layers_{dt}"
+
+
+def stored_layers(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
+                  warehouse: str | None = None) -> SummaryLayer:
+    """The run date's summary snapshots, rebuilt only when the raw files changed since they were stored.
+
+    Jobs that consume the marts call this instead of recomputing the warehouse chain:
+    the summaries and marts of ``dt`` are reused when the fingerprint recorded with them
+    equals the raw files' current fingerprint, and otherwise built and stored first.
+    """
+    wh = Warehouse.for_source(spark, source_dir, warehouse)
+    fp = source_fingerprint(spark, source_dir, RAW_TABLES)
+    if wh.read_marker(_marker(dt)) == fp:
+        return SummaryLayer(*[wh.read_snapshot(SUMMARY, n, SNAPSHOT_SCHEMAS[n], dt)
+                              for n in ("merchant_stats", "user_stats", "area_stats", "user_merchant_match")])
+    s = write_summary(wh, summary_from_source(spark, source_dir, dt), dt)
+    write_marts(wh, s, dt)
+    wh.write_marker(_marker(dt), fp)
+    return s
+
+
+def stored_mart(spark: SparkSession, source_dir: str, name: str, dt: str = RUN_DATE,
+                warehouse: str | None = None) -> DataFrame:
+    """One mart of ``dt``, current with the raw files (see ``stored_layers``)."""
+    stored_layers(spark, source_dir, dt, warehouse)
+    wh = Warehouse.for_source(spark, source_dir, warehouse)
+    return wh.read_snapshot(SNAPSHOT_LAYER[name], name, SNAPSHOT_SCHEMAS[name], dt)
+
+
 # ---------------------------------------------------------------- jobs, one per table
 
 def dim_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,18 +258,24 @@ def build_mart_layer(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
                      warehouse: str | None = None) -> DataFrame:
     """Summary snapshots for ``dt`` (built first), then the five marts; return the overview row."""
     wh = Warehouse.for_source(spark, source_dir, warehouse)
+    fp = source_fingerprint(spark, source_dir, RAW_TABLES)
     d = write_detail(wh, detail_from_source(spark, source_dir))
     s = write_summary(wh, summary_from_detail(d, dt), dt)
-    return write_marts(wh, s, dt)["business_overview"]
+    out = write_marts(wh, s, dt)["business_overview"]
+    wh.write_marker(_marker(dt), fp)
+    return out
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
                       warehouse: str | None = None) -> DataFrame:
     """Raw tables to detail, summary and mart layers for ``dt``; return the merchant ranking."""
     wh = Warehouse.for_source(spark, source_dir, warehouse)
+    fp = source_fingerprint(spark, source_dir, RAW_TABLES)
     d = write_detail(wh, detail_from_source(spark, source_dir))
     s = write_summary(wh, summary_from_detail(d, dt), dt)
-    return write_marts(wh, s, dt)["merchant_ranking"]
+    out = write_marts(wh, s, dt)["merchant_ranking"]
+    wh.write_marker(_marker(dt), fp)
+    return out
 
 
 def overwrite_fact_partitions(spark: SparkSession, source_dir: str, month_prefix: str = "2026-02",

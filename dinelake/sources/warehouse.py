@@ -9,6 +9,7 @@ Reads always apply the declared schema, so ``dt`` stays text.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from dataclasses import dataclass
@@ -28,12 +29,13 @@ def default_root(spark: SparkSession, source_dir: str) -> str:
     """Warehouse folder for the tables of ``source_dir``.
 
     Taken from ``spark.dinelake.warehouse.dir`` when set, else from Spark's own
-    ``spark.sql.warehouse.dir``; each source folder gets its own namespace so
-    warehouses built from different inputs never mix.
+    ``spark.sql.warehouse.dir``; each source folder gets its own namespace (its name
+    plus a hash of its full path) so warehouses built from different inputs never mix.
     """
     base = warehouse_base(spark)
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(source_dir.rstrip("/")) or "source")
-    return _join(base, "dinelake", name)
+    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return _join(base, "dinelake", f"{name}-{digest}")
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,18 @@ class Warehouse:
         """Write the run-date snapshot held in ``df`` (one ``dt`` value), keeping other dates."""
         return self.write_partitions(df, layer, table)
 
+    def read_marker(self, name: str) -> str | None:
+        """Text of a small marker file, or None when it was never written."""
+        path = self.path("_markers", name)
+        if not self.exists("_markers", name):
+            return None
+        rows = self.spark.read.text(path).collect()
+        return "\n".join(r.value for r in rows) if rows else ""
+
+    def write_marker(self, name: str, text: str) -> None:
+        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite") \
+            .text(self.path("_markers", name))
+
     def exists(self, layer: str, table: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
@@ -90,6 +104,27 @@ class Warehouse:
         return df.select(*columns) if columns else df
 
 
+def source_fingerprint(spark: SparkSession, source_dir: str, names: list[str]) -> str:
+    """Paths, sizes and modification times of the files of the named source tables, as one text.
+
+    Equal fingerprints mean the stored results built from those files are still current.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in sorted(names):
+        path = jvm.org.apache.hadoop.fs.Path(_join(source_dir, f"{name}.parquet"))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            parts.append(f"{name}:missing")
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(sorted(parts))
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(_join(source_dir, f"{name}.parquet"))

@@ -1,0 +1,27 @@
+"""Recommenders and search against reference SQL that scores every pair by brute force."""
+
+import pytest
+
+from dinelake.operators.reference_sql import sql
+from dinelake.plans import recommend, vectors
+from tests.helpers import assert_same_rows
+
+JOBS = {
+    "interaction_matrix": recommend.interaction_matrix,
+    "user_similarity": recommend.user_similarity,
+    "similar_users": recommend.similar_users,
+    "cf_candidates": recommend.cf_candidates,
+    "recommend_cf": recommend.recommend_cf,
+    "recommend_popular": recommend.recommend_popular,
+    "recommend_by_tags": recommend.recommend_by_tags,
+    "merchant_documents": vectors.merchant_documents,
+    "semantic_search": vectors.semantic_search,
+    "explain_search_results": vectors.explain_search_results,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, data_dir, name, folder):
+    source = f"{data_dir}/{folder}"
+    assert_same_rows(JOBS[name](spark, source), sql(name), source)
