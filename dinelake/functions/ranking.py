@@ -52,7 +52,10 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def attach_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
-    """Add the columns of a one-row frame to every row, as a broadcast equi-join on a constant key."""
-    return (df.withColumn("_one", F.lit(1))
-              .join(F.broadcast(scalar.withColumn("_one", F.lit(1))), "_one")
-              .drop("_one"))
+    """Add the columns of a one-row frame to every row.
+
+    The row is read once as a scalar subquery and handed to every task as a value,
+    so no join (and no pairing of rows) takes place.
+    """
+    packed = scalar.select(F.struct(*scalar.columns).alias("_s")).scalar()
+    return df.withColumn("_s", packed).select(*df.columns, *[F.col("_s")[c].alias(c) for c in scalar.columns])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinelake import rules
+from dinelake.functions.numeric import count_ratio, money, round_half_up
 from dinelake.functions.ranking import attach_scalar
 
 
@@ -48,3 +50,31 @@ def area_report(area_business: DataFrame) -> DataFrame:
     rows = area_business.select("area", "total_merchants", "total_orders", "total_amount",
                                 "avg_merchant_score")
     return attach_scalar(rows, count)
+
+
+def daily_business_trend(fact: DataFrame) -> DataFrame:
+    """Per event date: events, orders, order amount, active users, buyers and view-to-order conversion."""
+    is_order = F.col("behavior_type") == rules.ORDER
+    agg = fact.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(is_order).alias("orders"),
+        F.sum(F.when(is_order, F.coalesce(money("amount"), F.lit(0).cast("decimal(38,10)")))).alias("amount"),
+        F.count_if(F.col("behavior_type") == rules.VIEW).alias("views"),
+        F.count_distinct("user_id").alias("active_users"),
+        F.count_distinct(F.when(is_order, F.col("user_id"))).alias("buyers"))
+    return agg.select(
+        "dt", F.col("events").cast("long"), F.col("orders").cast("long"),
+        round_half_up(F.coalesce(F.col("amount"), F.lit(0).cast("decimal(38,10)")), 2).alias("order_amount"),
+        F.col("active_users").cast("long"), F.col("buyers").cast("long"),
+        count_ratio(F.col("orders"), F.col("views"), 4).alias("order_conversion_rate"))
+
+
+def hourly_order_profile(fact: DataFrame) -> DataFrame:
+    """Orders and order amount per hour of day, with each hour's share of all orders."""
+    orders = fact.where(F.col("behavior_type") == rules.ORDER)
+    per_hour = orders.groupBy("behavior_hour").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.coalesce(money("amount"), F.lit(0).cast("decimal(38,10)"))).alias("amount"))
+    total = orders.agg(F.count(F.lit(1)).alias("_all"))
+    return attach_scalar(per_hour, total).select(
+        "behavior_hour", F.col("orders").cast("long"), round_half_up(F.col("amount"), 2).alias("order_amount"),
+        count_ratio(F.col("orders"), F.col("_all"), 4).alias("order_share"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dinelake.operators import detail as D
 from dinelake.operators import marts as A
+from dinelake.operators import reports
 from dinelake.operators import summary as W
 from dinelake.schemas import (AREA_BUSINESS, AREA_STATS, BEHAVIOR_WIDE, BUSINESS_OVERVIEW,
                               DIM_MERCHANT, DIM_USER, FACT_BEHAVIOR, MERCHANT_RANKING,
@@ -324,7 +325,6 @@ def overview_report(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
 
 def top_merchants(spark: SparkSession, source_dir: str, dt: str = RUN_DATE, n: int = 10) -> DataFrame:
     """The ``n`` most popular merchants of the run date's merchant summary."""
-    from dinelake.operators import reports
     return reports.top_merchants(summary_from_source(spark, source_dir, dt).merchant_stats, n)
 
 
@@ -335,19 +335,26 @@ def user_value_frame(spark: SparkSession, source_dir: str, dt: str = RUN_DATE) -
 
 def preference_distribution(spark: SparkSession, source_dir: str, dt: str = RUN_DATE) -> DataFrame:
     """User counts per declared cuisine and price range over the run date's user-value mart."""
-    from dinelake.operators import reports
     return reports.preference_distribution(user_value_frame(spark, source_dir, dt))
 
 
 def lookup_users(spark: SparkSession, source_dir: str, dt: str = RUN_DATE) -> DataFrame:
     """Known / unknown status and profile of every user id seen in recommendation requests."""
-    from dinelake.operators import reports
     requests = read_source(spark, source_dir, "rec_requests")
     return reports.lookup_users(requests, user_value_frame(spark, source_dir, dt))
 
 
 def area_report(spark: SparkSession, source_dir: str, dt: str = RUN_DATE) -> DataFrame:
     """Area dashboard rows over the run date's area-business mart."""
-    from dinelake.operators import reports
     s = summary_from_source(spark, source_dir, dt)
     return reports.area_report(A.area_business(s.area_stats, dt))
+
+
+def daily_business_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per event date: events, orders, amount, active users, buyers and conversion."""
+    return reports.daily_business_trend(D.fact_behavior(read_source(spark, source_dir, "behavior_raw")))
+
+
+def hourly_order_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, amount and share of orders per hour of day."""
+    return reports.hourly_order_profile(D.fact_behavior(read_source(spark, source_dir, "behavior_raw")))

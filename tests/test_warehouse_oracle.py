@@ -29,6 +29,8 @@ JOBS = {
     "overview_report": wh.overview_report,
     "read_mart_snapshot": wh.read_mart_snapshot,
     "overwrite_fact_partitions": wh.overwrite_fact_partitions,
+    "daily_business_trend": wh.daily_business_trend,
+    "hourly_order_profile": wh.hourly_order_profile,
 }
 
 
