@@ -93,7 +93,7 @@ def similar_users(matrix: DataFrame, targets: DataFrame, k: int = 5) -> DataFram
     finds the ``k - p`` zero-similarity users it needs among them.  The real pairs
     are cut to their top ``k`` per target before the padding is added.
     """
-    order = [F.col("similarity").desc(), F.col("other_user_id").desc()]
+    order = [F.round("similarity", 9).desc(), F.col("other_user_id").desc()]
     best = top_k_per_group(user_similarity(matrix, targets), ["user_id"], order, k, "_r").drop("_r")
     users = matrix.select("user_id").distinct()
     padding = (users.orderBy(F.col("user_id").desc()).limit(k + 1)
@@ -419,7 +419,7 @@ def approx_similar_users(matrix: DataFrame, k: int = 5, hot_fraction: float = 0.
                       "other_user_id")
                 .select("user_id", "other_user_id",
                         F.round(F.col("dot") / (F.col("na") * F.col("nb")), 12).alias("similarity")))
-    ranked = top_k_per_group(sims, ["user_id"], [F.col("similarity").desc(), F.col("other_user_id").desc()],
+    ranked = top_k_per_group(sims, ["user_id"], [F.round("similarity", 9).desc(), F.col("other_user_id").desc()],
                              k, "neighbour_rank")
     return ranked.select("user_id", F.col("neighbour_rank").cast("int"),
                          F.col("other_user_id").alias("neighbour_id"), "similarity")

@@ -20,7 +20,7 @@ marks AS (SELECT sum(latency_ms::DECIMAL(38,10)) FILTER (WHERE pos = (n + 1) //
 SELECT total::BIGINT AS total, CASE WHEN total > 0 THEN passed END::BIGINT AS passed,
        CASE WHEN (total) <> 0 THEN ((CAST(passed AS HUGEINT) * 20000 + CAST(total AS HUGEINT)) // (CAST(total AS HUGEINT) * 2))::DOUBLE / 10000 END AS overall_accuracy, CASE WHEN (total) <> 0 THEN ((CAST(intents AS HUGEINT) * 20000 + CAST(total AS HUGEINT)) // (CAST(total AS HUGEINT) * 2))::DOUBLE / 10000 END AS intent_accuracy,
        CASE WHEN (total) <> 0 THEN ((CAST(tools AS HUGEINT) * 20000 + CAST(total AS HUGEINT)) // (CAST(total AS HUGEINT) * 2))::DOUBLE / 10000 END AS tool_coverage, CASE WHEN (total) <> 0 THEN ((CAST(keywords AS HUGEINT) * 20000 + CAST(total AS HUGEINT)) // (CAST(total AS HUGEINT) * 2))::DOUBLE / 10000 END AS keyword_coverage,
-       CASE WHEN total > 0 THEN round(lat_sum / total, 1)::DOUBLE END AS avg_latency_ms,
-       CASE WHEN total > 0 THEN round(mid_sum / mid_n, 1)::DOUBLE END AS p50_latency_ms,
+       CASE WHEN total > 0 THEN ((CAST((lat_sum) * 10000000000 AS HUGEINT) * 20 + CAST(total AS HUGEINT) * 10000000000) // (CAST(total AS HUGEINT) * 20000000000))::DOUBLE / 10 END AS avg_latency_ms,
+       CASE WHEN total > 0 THEN ((CAST((mid_sum) * 10000000000 AS HUGEINT) * 20 + CAST(mid_n AS HUGEINT) * 10000000000) // (CAST(mid_n AS HUGEINT) * 20000000000))::DOUBLE / 10 END AS p50_latency_ms,
        CASE WHEN total > 0 THEN round((p95)::DECIMAL(38,10), 1)::DOUBLE END AS p95_latency_ms
 FROM agg, marks

@@ -187,7 +187,7 @@ merchants AS (SELECT merchant_id, merchant_name, area, score, total_orders, avg_
 matrix AS (SELECT user_id, merchant_id, avg(interaction_count)::DOUBLE AS weight FROM recommendation_input GROUP BY user_id, merchant_id),
 norms AS (SELECT user_id, sqrt(sum(weight * weight)) AS norm FROM matrix GROUP BY user_id),
 targets AS (SELECT DISTINCT r.user_id FROM rec_requests r JOIN matrix m ON r.user_id = m.user_id),
-sims AS (SELECT a.user_id, b.user_id AS other_user_id, sum(a.weight * b.weight) / (na.norm * nb.norm) AS similarity
+sims AS (SELECT a.user_id, b.user_id AS other_user_id, round(sum(a.weight * b.weight) / (na.norm * nb.norm), 12) AS similarity
          FROM matrix a JOIN targets t ON a.user_id = t.user_id JOIN matrix b ON a.merchant_id = b.merchant_id
               JOIN norms na ON a.user_id = na.user_id JOIN norms nb ON b.user_id = nb.user_id
          WHERE a.user_id <> b.user_id GROUP BY a.user_id, b.user_id, na.norm, nb.norm),

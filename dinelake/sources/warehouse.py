@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dinelake.session import WAREHOUSE_CONF, warehouse_base
+from dinelake.session import warehouse_base
 
 
 def _join(root: str, *parts: str) -> str:
