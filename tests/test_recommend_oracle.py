@@ -17,6 +17,9 @@ JOBS = {
     "merchant_documents": vectors.merchant_documents,
     "semantic_search": vectors.semantic_search,
     "explain_search_results": vectors.explain_search_results,
+    "recommend_all_users": recommend.recommend_all_users,
+    "recommend_for_requests": recommend.recommend_for_requests,
+    "explain_recommendations": recommend.explain_recommendations,
 }
 
 
