@@ -59,3 +59,26 @@ def attach_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
     """
     packed = scalar.select(F.struct(*scalar.columns).alias("_s")).scalar()
     return df.withColumn("_s", packed).select(*df.columns, *[F.col("_s")[c].alias(c) for c in scalar.columns])
+
+
+def row_number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its ``keys`` group, in ``order``.
+
+    Unlike a window partitioned by the keys, a group larger than a task is never
+    gathered in one task: the rows are range-sorted by (keys, order) and fixed by a
+    checkpoint, so a large group spans several partitions; each partition numbers its
+    rows, and a group's offset in a partition is the count of its rows in earlier
+    partitions (a window over at most one row per partition of that group).
+    """
+    checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*[F.col(k) for k in keys], *order).checkpoint(eager=True)
+    tagged = ordered.withColumn("_rid", F.monotonically_increasing_id())
+    tagged = (tagged.withColumn("_part", F.shiftright("_rid", _POSITION_BITS))
+                    .withColumn("_pos", F.col("_rid").bitwiseAND((1 << _POSITION_BITS) - 1)))
+    pieces = tagged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(*keys, "_part", "_first",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = tagged.join(pieces, [*keys, "_part"])
+    return (joined.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long"))
+                  .drop("_rid", "_part", "_pos", "_first", "_offset"))

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinelake import rules
-from dinelake.functions.ranking import attach_scalar
+from dinelake.functions.ranking import attach_scalar, row_number_within
 
 RECOMMENDATION, ANALYSIS, PROFILE, COMPLEX, CHAT = "recommendation", "analysis", "profile", "complex", "chat"
 
@@ -103,19 +103,32 @@ def extract_tags(messages: DataFrame,
 
 
 def conversation_context(turns: DataFrame, n: int = 8, width: int = 150) -> DataFrame:
-    """Each user message prefixed with its thread's previous ``n`` messages as labelled lines."""
-    rows = turns.dropDuplicates(["thread_id", "turn"])
+    """Each user message prefixed with its thread's previous ``n`` messages as labelled lines.
+
+    Messages are numbered within their thread by a distributed sort (a long thread
+    spans several tasks), then every message is offered to the ``n`` messages after
+    it and joined to them on (thread, position), so each message gathers at most
+    ``n`` history lines.
+    """
+    rows = turns.dropDuplicates(["thread_id", "turn"]).select(
+        "thread_id", "turn", "role", F.coalesce(F.col("content"), F.lit("")).alias("text"))
+    numbered = row_number_within(rows, ["thread_id"], [F.col("turn").asc()], "pos")
     label = F.when(F.col("role") == "user", F.lit(rules.HISTORY_USER_LABEL + ": ")) \
         .otherwise(F.lit(rules.HISTORY_OTHER_LABEL + ": "))
-    line = F.concat(label, F.substring(F.coalesce(F.col("content"), F.lit("")), 1, width))
-    history = Window.partitionBy("thread_id").orderBy("turn").rowsBetween(-n, -1)
-    framed = rows.select("thread_id", "turn", "role", F.coalesce(F.col("content"), F.lit("")).alias("text"),
-                         F.collect_list(line).over(history).alias("lines"))
-    users = framed.where(F.col("role") == "user")
-    context = F.when(F.size("lines") == 0, F.col("text")).otherwise(F.concat(
+    offered = numbered.select(
+        "thread_id", F.col("pos").alias("src_pos"),
+        F.concat(label, F.substring("text", 1, width)).alias("line"),
+        F.explode(F.sequence(F.col("pos") + 1, F.col("pos") + n)).alias("pos"))
+    users = numbered.where(F.col("role") == "user")
+    history = (users.select("thread_id", "pos").join(offered, ["thread_id", "pos"])
+               .groupBy("thread_id", "pos")
+               .agg(F.transform(F.array_sort(F.collect_list(F.struct("src_pos", "line"))),
+                                lambda s: s["line"]).alias("lines")))
+    framed = users.join(history, ["thread_id", "pos"], "left")
+    context = F.when(F.col("lines").isNull() | (F.size("lines") == 0), F.col("text")).otherwise(F.concat(
         F.lit(rules.HISTORY_HEADER + "\n"), F.array_join("lines", "\n"),
         F.lit("\n\n" + rules.QUESTION_HEADER + "\n"), F.col("text")))
-    return users.select("thread_id", "turn", context.alias("context"))
+    return framed.select("thread_id", "turn", context.alias("context"))
 
 
 def conversation_stats(turns: DataFrame, cleared: DataFrame) -> DataFrame:

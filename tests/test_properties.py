@@ -34,3 +34,22 @@ def test_global_row_number_matches_single_partition(spark, rows):
     mine = global_row_number(df, order, "pos")
     ref = df.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
     _same(mine, ref)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.integers(200, 2000), st.integers(0, 30))
+def test_row_number_within_matches_window_for_a_dominant_group(spark, hot_rows, cold_groups):
+    from dinelake.functions.ranking import row_number_within
+    rows = [("hot", i * 3) for i in range(hot_rows)] + [(f"g{g}", i) for g in range(cold_groups) for i in range(3)]
+    df = spark.createDataFrame(rows, "k string, t int").repartition(8)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        hot_parts = (df.orderBy("k", "t").withColumn("_p", F.spark_partition_id())
+                       .where("k = 'hot'").select("_p").distinct().count())
+        assert hot_parts > 1
+        mine = row_number_within(df, ["k"], [F.col("t").asc()], "pos")
+        ref = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy("t")).cast("long"))
+        _same(mine, ref)
+    finally:
+        spark.conf.set(key, "true")
