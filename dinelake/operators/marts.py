@@ -93,11 +93,13 @@ def business_overview(user_stats: DataFrame, merchant_stats: DataFrame, dt: str,
         F.col("merchant_id").alias("m_id"), F.col("total_orders").alias("m_orders"),
         money("total_amount").alias("m_amount"), F.col("total_views").alias("m_views"),
         money("score").alias("m_score"), F.lit(0).alias("u_row"), F.lit(1).alias("m_row"))
+    # The summaries hold one row per id, so counting rows counts distinct ids; this
+    # avoids the row expansion Spark uses for several distinct aggregates at once.
     agg = u.unionByName(m).agg(
-        F.count_distinct("u_id").alias("total_users"),
-        F.count_distinct("m_id").alias("total_merchants"),
-        F.count_distinct(F.when(F.col("u_orders") > 0, F.col("u_id"))).alias("active"),
-        F.count_distinct(F.when(F.col("u_orders") > 1, F.col("u_id"))).alias("repeat"),
+        F.count("u_id").alias("total_users"),
+        F.count("m_id").alias("total_merchants"),
+        F.count_if(F.col("u_orders") > 0).alias("active"),
+        F.count_if(F.col("u_orders") > 1).alias("repeat"),
         F.sum("m_orders").alias("orders"), F.sum("m_amount").alias("amount"),
         F.sum("m_views").alias("views"), F.sum("m_score").alias("score_sum"),
         F.sum("m_row").alias("m_rows"), F.sum("u_row").alias("u_rows"))
