@@ -419,33 +419,29 @@ def approx_similar_users(matrix: DataFrame, k: int = 5, hot_fraction: float = 0.
     candidate pair is scored with its exact cosine over all shared merchants.
     """
     shortlist = shortlist or 4 * (k + 1)
-    norms = matrix.groupBy("user_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    n_users = matrix.agg(F.count_distinct("user_id").alias("_users"))
-    degree = matrix.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("_deg"))
+    codes = user_codes(matrix)
+    coded = _encode(matrix, codes)
+    norms = coded.groupBy("a").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    n_users = codes.agg(F.count(F.lit(1)).alias("_users"))
+    degree = coded.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("_deg"))
     degree = attach_scalar(degree, n_users).withColumn("_hot", F.col("_deg") > F.col("_users") * hot_fraction)
-    rows = matrix.join(degree.select("merchant_id", "_hot"), "merchant_id")
-    cold = rows.where(~F.col("_hot")).select("user_id", "merchant_id")
-    via_cold = (cold.join(cold.withColumnRenamed("user_id", "other_user_id"), "merchant_id")
-                    .where(F.col("user_id") != F.col("other_user_id"))
-                    .select("user_id", "other_user_id"))
-    hot = rows.where(F.col("_hot")).join(norms, "user_id") \
-        .withColumn("_conc", F.col("weight") / F.col("norm"))
-    best = top_k_per_group(hot, ["merchant_id"], [F.col("_conc").desc(), F.col("user_id").desc()],
-                           shortlist, "_r").select("merchant_id", F.col("user_id").alias("other_user_id"))
-    via_hot = (hot.select("user_id", "merchant_id").join(best, "merchant_id")
-                  .where(F.col("user_id") != F.col("other_user_id"))
-                  .select("user_id", "other_user_id"))
+    rows = coded.join(degree.select("merchant_id", "_hot"), "merchant_id")
+    cold = rows.where(~F.col("_hot")).select("a", "merchant_id")
+    via_cold = (cold.join(cold.withColumnRenamed("a", "b"), "merchant_id")
+                    .where(F.col("a") != F.col("b")).select("a", "b"))
+    hot = rows.where(F.col("_hot")).join(norms, "a").withColumn("_conc", F.col("weight") / F.col("norm"))
+    best = top_k_per_group(hot, ["merchant_id"], [F.col("_conc").desc(), F.col("a").desc()],
+                           shortlist, "_r").select("merchant_id", F.col("a").alias("b"))
+    via_hot = (hot.select("a", "merchant_id").join(best, "merchant_id")
+                  .where(F.col("a") != F.col("b")).select("a", "b"))
     pairs = via_cold.unionByName(via_hot).distinct()
-    mine = matrix.select("user_id", "merchant_id", F.col("weight").alias("wa"))
-    theirs = matrix.select(F.col("user_id").alias("other_user_id"), "merchant_id", F.col("weight").alias("wb"))
-    dots = (pairs.join(mine, "user_id").join(theirs, ["other_user_id", "merchant_id"])
-                 .groupBy("user_id", "other_user_id").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
-    sims = (dots.join(norms.select("user_id", F.col("norm").alias("na")), "user_id")
-                .join(norms.select(F.col("user_id").alias("other_user_id"), F.col("norm").alias("nb")),
-                      "other_user_id")
-                .select("user_id", "other_user_id",
-                        F.round(F.col("dot") / (F.col("na") * F.col("nb")), 12).alias("similarity")))
-    ranked = top_k_per_group(sims, ["user_id"], [F.round("similarity", 9).desc(), F.col("other_user_id").desc()],
-                             k, "neighbour_rank")
-    return ranked.select("user_id", F.col("neighbour_rank").cast("int"),
-                         F.col("other_user_id").alias("neighbour_id"), "similarity")
+    mine = coded.select("a", "merchant_id", F.col("weight").alias("wa"))
+    theirs = coded.select(F.col("a").alias("b"), "merchant_id", F.col("weight").alias("wb"))
+    dots = (pairs.join(mine, "a").join(theirs, ["b", "merchant_id"])
+                 .groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
+    sims = (dots.join(norms.select("a", F.col("norm").alias("na")), "a")
+                .join(norms.select(F.col("a").alias("b"), F.col("norm").alias("nb")), "b")
+                .select("a", "b", F.round(F.col("dot") / (F.col("na") * F.col("nb")), 12).alias("similarity")))
+    ranked = top_k_per_group(sims, ["a"], [F.round("similarity", 9).desc(), F.col("b").desc()], k, "neighbour_rank")
+    out = _decode(_decode(ranked, codes, "a", "user_id"), codes, "b", "neighbour_id")
+    return out.select("user_id", F.col("neighbour_rank").cast("int"), "neighbour_id", "similarity")
