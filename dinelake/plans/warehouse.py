@@ -9,6 +9,8 @@ that stopped, replaces the same tables or partitions and ends as one clean run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,10 +105,12 @@ def _snapshot(wh: Warehouse, name: str, df: DataFrame, dt: str) -> DataFrame:
 
 def write_detail(wh: Warehouse, d: DetailLayer) -> DetailLayer:
     """Write the four detail tables; dimensions whole, fact and wide by event date."""
-    wh.write_table(d.merchants, DETAIL, "dim_merchant")
-    wh.write_table(d.users, DETAIL, "dim_user")
-    wh.write_partitions(d.fact, DETAIL, "fact_behavior", rebalance=True)
-    wh.write_partitions(d.wide, DETAIL, "behavior_wide", rebalance=True)
+    _concurrently({
+        "dim_merchant": lambda: wh.write_table(d.merchants, DETAIL, "dim_merchant"),
+        "dim_user": lambda: wh.write_table(d.users, DETAIL, "dim_user"),
+        "fact_behavior": lambda: wh.write_partitions(d.fact, DETAIL, "fact_behavior", rebalance=True),
+        "behavior_wide": lambda: wh.write_partitions(d.wide, DETAIL, "behavior_wide", rebalance=True),
+    })
     return read_detail(wh)
 
 
@@ -117,24 +121,37 @@ def read_detail(wh: Warehouse) -> DetailLayer:
                        wh.read(DETAIL, "behavior_wide", BEHAVIOR_WIDE))
 
 
+def _concurrently(tasks: dict[str, Callable[[], DataFrame]], workers: int = 4) -> dict[str, DataFrame]:
+    """Run independent write jobs from several driver threads so Spark can schedule them together.
+
+    Each task is an idempotent table or snapshot write, so a failure is simply raised
+    and a rerun rewrites the same outputs.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_summary(wh: Warehouse, s: SummaryLayer, dt: str) -> SummaryLayer:
-    return SummaryLayer(_snapshot(wh, "merchant_stats", s.merchant_stats, dt),
-                        _snapshot(wh, "user_stats", s.user_stats, dt),
-                        _snapshot(wh, "area_stats", s.area_stats, dt),
-                        _snapshot(wh, "user_merchant_match", s.match, dt))
+    out = _concurrently({
+        "merchant_stats": lambda: _snapshot(wh, "merchant_stats", s.merchant_stats, dt),
+        "user_stats": lambda: _snapshot(wh, "user_stats", s.user_stats, dt),
+        "area_stats": lambda: _snapshot(wh, "area_stats", s.area_stats, dt),
+        "user_merchant_match": lambda: _snapshot(wh, "user_merchant_match", s.match, dt),
+    })
+    return SummaryLayer(out["merchant_stats"], out["user_stats"], out["area_stats"], out["user_merchant_match"])
 
 
 def write_marts(wh: Warehouse, s: SummaryLayer, dt: str) -> dict[str, DataFrame]:
-    out = {
-        "merchant_ranking": _snapshot(wh, "merchant_ranking", A.merchant_ranking(s.merchant_stats, dt), dt),
-        "user_value": _snapshot(wh, "user_value", A.user_value(s.user_stats, s.match, dt), dt),
-        "area_business": _snapshot(wh, "area_business", A.area_business(s.area_stats, dt), dt),
-        "recommendation_input": _snapshot(wh, "recommendation_input",
-                                          A.recommendation_input(s.match, dt), dt),
-        "business_overview": _snapshot(wh, "business_overview",
-                                       A.business_overview(s.user_stats, s.merchant_stats, dt), dt),
-    }
-    return out
+    return _concurrently({
+        "merchant_ranking": lambda: _snapshot(wh, "merchant_ranking", A.merchant_ranking(s.merchant_stats, dt), dt),
+        "user_value": lambda: _snapshot(wh, "user_value", A.user_value(s.user_stats, s.match, dt), dt),
+        "area_business": lambda: _snapshot(wh, "area_business", A.area_business(s.area_stats, dt), dt),
+        "recommendation_input": lambda: _snapshot(wh, "recommendation_input",
+                                                  A.recommendation_input(s.match, dt), dt),
+        "business_overview": lambda: _snapshot(wh, "business_overview",
+                                               A.business_overview(s.user_stats, s.merchant_stats, dt), dt),
+    })
 
 
 def _marker(dt: str) -> str:

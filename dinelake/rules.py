@@ -112,5 +112,9 @@ DEFAULT_USER = "default_user"
 HISTORY_USER_LABEL, HISTORY_OTHER_LABEL = "用户", "助手"
 HISTORY_HEADER, QUESTION_HEADER = "[对话历史]", "[当前问题]"
 
+# Dish repair override applied before the keyword rule: a dish of exactly this text becomes
+# the replacement in that category, and is redrawn in any other ruled category.
+DISH_OVERRIDES = (("向东街", "新化菜", "向东街米粉"),)
+
 # Evaluation: text preview length.
 PREVIEW_CHARS = 150
