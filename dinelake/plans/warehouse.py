@@ -251,7 +251,8 @@ business_overview = _mart_job(
 
 
 def business_overview_compat(spark: SparkSession, source_dir: str, dt: str = RUN_DATE) -> DataFrame:
-    """The overview summed over every (user row, merchant row) pair, as the original marts did."""
+    """Compatibility overview: every value summed over all (user row, merchant row) pairs, so totals
+    are multiplied by the number of user rows."""
     s = summary_from_source(spark, source_dir, dt)
     return A.business_overview(s.user_stats, s.merchant_stats, dt, compat=True)
 
