@@ -113,3 +113,11 @@ def test_interaction_pivot_matches_brute_force(spark, data_dir):
     assert set(out) == users
     for u in users:
         assert out[u] == [matrix.get((u, m), 0.0) for m in top]
+
+
+def test_export_labels(spark):
+    rows = spark.createDataFrame([("a", "d1", 1), ("b", "d1", 2), ("b", "d1", 3), (None, "d1", 4), ("c", "d1", 5)],
+                                 "k string, dt string, v int")
+    existing = spark.createDataFrame([("c", "d1")], "k string, dt string")
+    labels = {r.v: r.export_status for r in files.label_for_export(rows, ["k", "dt"], existing).collect()}
+    assert labels == {1: "exported", 2: "duplicate_key", 3: "duplicate_key", 4: "null_key", 5: "already_present"}
