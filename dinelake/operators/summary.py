@@ -43,6 +43,19 @@ def event_totals(fact: DataFrame, key: str | list[str], with_rating: bool = Fals
     return fact.groupBy(key).agg(*aggs)
 
 
+TOTAL_COLUMNS = ["orders", "amount", "views", "collections", "reviews", "rating_sum"]
+
+
+def pair_totals(fact: DataFrame) -> DataFrame:
+    """Event totals per (user, merchant): the one pass over the fact the other summaries roll up from."""
+    return event_totals(fact, ["user_id", "merchant_id"], with_rating=True)
+
+
+def rollup_totals(pairs: DataFrame, key: str) -> DataFrame:
+    """Per-key totals summed from per-(user, merchant) totals (decimal sums, so exact in any order)."""
+    return pairs.groupBy(key).agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
+
+
 def _totals_columns(with_rating: bool) -> list[Column]:
     orders = F.coalesce(F.col("orders"), F.lit(0)).cast("long")
     amount = F.coalesce(F.col("amount"), money_zero())
@@ -60,11 +73,17 @@ def _totals_columns(with_rating: bool) -> list[Column]:
     return cols
 
 
-def merchant_stats(merchants: DataFrame, fact: DataFrame, dt: str) -> DataFrame:
-    """One row per merchant id: column-wise maximum of its dimension rows plus event totals."""
+def merchant_stats(merchants: DataFrame, fact: DataFrame | None, dt: str,
+                   pairs: DataFrame | None = None) -> DataFrame:
+    """One row per merchant id: column-wise maximum of its dimension rows plus event totals.
+
+    With ``pairs`` (``pair_totals`` of the fact) the totals are rolled up from them
+    instead of scanning the fact again.
+    """
     attrs = ["merchant_name", "area", "avg_price", "score", "main_scene", "price_level", "score_level"]
     dims = merchants.groupBy("merchant_id").agg(*[F.max(c).alias(c) for c in attrs])
-    totals = event_totals(fact, "merchant_id", with_rating=True)
+    totals = rollup_totals(pairs, "merchant_id") if pairs is not None else \
+        event_totals(fact, "merchant_id", with_rating=True)
     joined = dims.join(totals, "merchant_id", "left")
     out = joined.select(
         "merchant_id", "merchant_name", "area",
@@ -75,7 +94,7 @@ def merchant_stats(merchants: DataFrame, fact: DataFrame, dt: str) -> DataFrame:
     return out.select(*names(MERCHANT_STATS))
 
 
-def user_stats(users: DataFrame, fact: DataFrame, dt: str) -> DataFrame:
+def user_stats(users: DataFrame, fact: DataFrame | None, dt: str, pairs: DataFrame | None = None) -> DataFrame:
     """One row per user id: column-wise maximum of its dimension rows plus event totals."""
     attrs = {"age": "age", "gender": "gender", "location": "location", "occupation": "occupation",
              "age_group": "age_group", "user_level": "user_level",
@@ -83,14 +102,14 @@ def user_stats(users: DataFrame, fact: DataFrame, dt: str) -> DataFrame:
              "preferred_price_range": "preference_price_range",
              "preferred_scene": "preference_scene"}
     dims = users.groupBy("user_id").agg(*[F.max(src).alias(dst) for dst, src in attrs.items()])
-    totals = event_totals(fact, "user_id")
+    totals = rollup_totals(pairs, "user_id") if pairs is not None else event_totals(fact, "user_id")
     joined = dims.join(totals, "user_id", "left")
     out = joined.select("user_id", *attrs.keys(), *_totals_columns(with_rating=False),
                         F.lit(dt).alias("dt"))
     return out.select(*names(USER_STATS))
 
 
-def area_stats(merchants: DataFrame, fact: DataFrame, dt: str) -> DataFrame:
+def area_stats(merchants: DataFrame, fact: DataFrame | None, dt: str, pairs: DataFrame | None = None) -> DataFrame:
     """One row per non-null area of the merchant dimension.
 
     Orders count once per dimension row of their merchant, so a repeated merchant
@@ -99,7 +118,8 @@ def area_stats(merchants: DataFrame, fact: DataFrame, dt: str) -> DataFrame:
     MIN over a struct, which aggregates partially instead of ranking whole areas.
     """
     rows = merchants.where(F.col("area").isNotNull())
-    per_merchant = event_totals(fact, "merchant_id").select("merchant_id", "orders", "amount")
+    per_merchant = (rollup_totals(pairs, "merchant_id") if pairs is not None else
+                    event_totals(fact, "merchant_id")).select("merchant_id", "orders", "amount")
     rows = rows.join(per_merchant, "merchant_id", "left")
     top = F.min(F.struct((-F.col("score")).alias("neg_score"), F.col("merchant_id"),
                          F.col("main_scene")))

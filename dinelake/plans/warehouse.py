@@ -76,13 +76,21 @@ def detail_from_source(spark: SparkSession, source_dir: str,
                            read_source(spark, source_dir, "user_raw"), behavior)
 
 
-def summary_from_detail(d: DetailLayer, dt: str) -> SummaryLayer:
+def summary_from_detail(d: DetailLayer, dt: str, pairs: DataFrame | None = None) -> SummaryLayer:
+    """The four summaries; with ``pairs`` (stored per-(user, merchant) totals) three of them
+    roll up from those instead of each scanning the fact."""
     return SummaryLayer(
-        W.merchant_stats(d.merchants, d.fact, dt), W.user_stats(d.users, d.fact, dt),
-        W.area_stats(d.merchants, d.fact, dt),
+        W.merchant_stats(d.merchants, d.fact, dt, pairs), W.user_stats(d.users, d.fact, dt, pairs),
+        W.area_stats(d.merchants, d.fact, dt, pairs),
         W.user_merchant_match(d.fact, d.users, d.merchants, d.wide, dt))
 
 
+def stored_pair_totals(wh: Warehouse, fact: DataFrame) -> DataFrame:
+    """Write the per-(user, merchant) event totals (one pass over the fact) and read them back."""
+    wh.write_table(W.pair_totals(fact), SUMMARY, "pair_event_totals")
+    return wh.spark.read.parquet(wh.path(SUMMARY, "pair_event_totals"))
+
+
 def summary_from_source(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
                         events: DataFrame | None = None) -> SummaryLayer:
     return summary_from_detail(detail_from_source(spark, source_dir, events), dt)
@@ -171,7 +179,8 @@ def stored_layers(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
     if wh.read_marker(_marker(dt)) == fp:
         return SummaryLayer(*[wh.read_snapshot(SUMMARY, n, SNAPSHOT_SCHEMAS[n], dt)
                               for n in ("merchant_stats", "user_stats", "area_stats", "user_merchant_match")])
-    s = write_summary(wh, summary_from_source(spark, source_dir, dt), dt)
+    d = detail_from_source(spark, source_dir)
+    s = write_summary(wh, summary_from_detail(d, dt, stored_pair_totals(wh, d.fact)), dt)
     write_marts(wh, s, dt)
     wh.write_marker(_marker(dt), fp)
     return s
@@ -270,7 +279,7 @@ def build_summary_layer(spark: SparkSession, source_dir: str, dt: str = RUN_DATE
     """Detail layer, then the four summaries as ``dt`` snapshots; return merchant_stats."""
     wh = Warehouse.for_source(spark, source_dir, warehouse)
     d = write_detail(wh, detail_from_source(spark, source_dir))
-    return write_summary(wh, summary_from_detail(d, dt), dt).merchant_stats
+    return write_summary(wh, summary_from_detail(d, dt, stored_pair_totals(wh, d.fact)), dt).merchant_stats
 
 
 def build_mart_layer(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
@@ -279,7 +288,7 @@ def build_mart_layer(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
     wh = Warehouse.for_source(spark, source_dir, warehouse)
     fp = source_fingerprint(spark, source_dir, RAW_TABLES)
     d = write_detail(wh, detail_from_source(spark, source_dir))
-    s = write_summary(wh, summary_from_detail(d, dt), dt)
+    s = write_summary(wh, summary_from_detail(d, dt, stored_pair_totals(wh, d.fact)), dt)
     out = write_marts(wh, s, dt)["business_overview"]
     wh.write_marker(_marker(dt), fp)
     return out
@@ -291,7 +300,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
     wh = Warehouse.for_source(spark, source_dir, warehouse)
     fp = source_fingerprint(spark, source_dir, RAW_TABLES)
     d = write_detail(wh, detail_from_source(spark, source_dir))
-    s = write_summary(wh, summary_from_detail(d, dt), dt)
+    s = write_summary(wh, summary_from_detail(d, dt, stored_pair_totals(wh, d.fact)), dt)
     out = write_marts(wh, s, dt)["merchant_ranking"]
     wh.write_marker(_marker(dt), fp)
     return out
