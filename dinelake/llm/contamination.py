@@ -14,12 +14,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinelake.llm.common import cut_lineage, map_texts, packed, plain_words, read_table, unpacked
+from dinelake.llm.common import bit_filter, cut_lineage, in_filter, map_texts, packed, plain_words, read_table, unpacked
 
 #: Words in a fingerprinted sequence, of the ``span`` words that a shared passage has at least.
 GRAM_WORDS = 8
-#: Bits of the filter that keeps most sequences without a counterpart out of the join.
-FILTER_BITS = 1 << 23
 HIT = "array<struct<gram: bigint, at: bigint, before: array<binary>, words: array<binary>, after: array<binary>>>"
 HIT_TYPE = pa.list_(pa.struct([("gram", pa.int64()), ("at", pa.int64()), ("before", pa.list_(pa.binary())), ("words", pa.list_(pa.binary())), ("after", pa.list_(pa.binary()))]))
 
@@ -55,8 +53,7 @@ def fingerprints(words: list[bytes], size: int, span: int, known: np.ndarray | N
     hashes = gram_hashes(codes, size)
     at = winnowed(hashes, span - size + 1)
     if known is not None:
-        place = hashes[at] % np.uint64(FILTER_BITS)
-        at = at[known[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1]
+        at = at[in_filter(known, hashes[at])]
     more = span - size
     return [
         {"gram": int(hashes[i].view(np.int64)), "at": int(i), "before": words[max(i - more, 0) : i][::-1], "words": words[i : i + size], "after": words[i + size : i + span]}
@@ -68,16 +65,6 @@ def word_codes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _filter(grams: DataFrame) -> np.ndarray:
-    """A bit for each fingerprint; its size does not depend on the number of fingerprints."""
-    place = F.pmod(F.col("gram"), F.lit(FILTER_BITS))
-    rows = grams.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(gram, {FILTER_BITS}) % 64 as int))")).alias("bits"))
-    known = np.zeros(FILTER_BITS // 64, np.int64)
-    for word, bits in rows.toLocalIterator():
-        known[word] = bits
-    return known.view(np.uint64)
-
-
 def _common(first: str, second: str) -> Column:
     """Number of leading words that two lists share."""
     same = F.zip_with(first, second, lambda a, b: F.coalesce(a == b, F.lit(False)))
@@ -96,7 +83,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> Data
     items = cut_lineage(map_texts(benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text"), lambda texts: _item_hits(texts, size, span), f"hits {HIT}, need long", ["item_id"]))
     items = items.select("item_id", "need", F.explode("hits").alias("item")).distinct()
     context = items.sparkSession.sparkContext
-    known = context.broadcast(_filter(items.select("item.gram").distinct()))
+    known = context.broadcast(bit_filter(items.select("item.gram"), "gram"))
     short = sorted(r["need"] for r in items.where(F.col("need") < span).select("need").distinct().collect())  # fewer than ``span``
 
     def work(texts: list[bytes]) -> dict[str, pa.Array]:

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinelake.llm.common import cut_lineage, packed, read_table, slices, unpacked
+from dinelake.llm.common import cut_lineage, packed, read_table, slices, unpacked, utf8_texts
 
 
 def line_keys(text: bytes, min_chars: int) -> Iterator[bytes | None]:
@@ -35,8 +35,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Data
         for batch in batches:
             for part in slices(batch):
                 ids, found = [], []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").cast(pa.binary()).to_pylist()):
-                    distinct = {key for key in line_keys(text or b"", min_chars) if key}
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), utf8_texts(part)):
+                    distinct = {key for key in line_keys(text, min_chars) if key}
                     ids += [doc_id] * len(distinct)
                     found += distinct
                 yield pa.RecordBatch.from_arrays([pa.array(ids, part.column("doc_id").type), pa.array(found, pa.binary())], ["doc_id", "line"])
@@ -45,8 +45,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Data
         for batch in batches:
             for part in slices(batch):
                 totals, dropped, texts = [], [], []
-                for text, drop in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("drop").to_pylist()):
-                    text = text or b""
+                for text, drop in zip(utf8_texts(part), part.column("drop").to_pylist()):
                     lines = text.split(b"\n")
                     totals.append(len(lines))
                     if drop:
@@ -69,7 +68,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Data
     )
     rows = packed(docs)
     row_type = rows.schema["document"].dataType.simpleString()
-    return rows.join(drops, "doc_id", "left").select("document", "doc_id", "text", "drop").mapInArrow(
+    return rows.join(drops, "doc_id", "left").select("document", "doc_id", "drop").mapInArrow(
         rebuild, f"document {row_type}, doc_id {id_type}, n_lines long, n_dropped long, kept_text string"
     )
 
@@ -81,6 +80,6 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """What line removal does to each document: counts, and a digest of the text that stays."""
-    return dedup_lines(read_table(spark, source_dir, "documents")).select(
+    return dedup_lines(read_table(spark, source_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
     )
