@@ -162,21 +162,23 @@ class PieceCodec:
 
         ``names`` (such as a doc_id for each text) and the seed choose among the variants.
         """
-        index: dict[str, int] = {}
-        words, variants, counts = [], [], []
-        for text, name in zip(texts, names):
-            own = [index.setdefault(chunk, len(index)) for chunk in CHUNK.findall(" " + text)] if text else []
-            words.append(np.array(own, np.int64))
+        words, counts = [], []
+        for text in texts:
+            own = CHUNK.findall(" " + text) if text else []
+            words += own
             counts.append(len(own))
-            if self.variants > 1:
-                start = np.uint64(xxhash.xxh3_64_intdigest(str(name).encode(), seed=self.seed))
-                variants.append(_mixed(start + np.arange(len(own), dtype=np.uint64)) % np.uint64(self.variants))
         ends = np.cumsum(counts, dtype=np.int64)
-        if not index:
+        if not words:
             return np.zeros(0, np.int32), ends
-        used = np.concatenate(words) * self.variants + (np.concatenate(variants).astype(np.int64) if variants else 0)
-        distinct, which = np.unique(used, return_inverse=True)
-        chunks = list(index)
+        chunks = list(dict.fromkeys(words))
+        used = np.fromiter(map(dict(zip(chunks, range(len(chunks)))).__getitem__, words), np.int64, len(words)) * self.variants
+        if self.variants > 1:
+            keys = np.fromiter((xxhash.xxh3_64_intdigest(str(name).encode(), seed=self.seed) for name in names), np.uint64, len(counts))
+            place = np.arange(len(words), dtype=np.uint64) - np.repeat(ends - counts, counts).astype(np.uint64)
+            used += (_mixed(np.repeat(keys, counts) + place) % np.uint64(self.variants)).astype(np.int64)
+        seen = np.zeros(len(chunks) * self.variants, bool)
+        seen[used] = True
+        distinct, which = np.flatnonzero(seen), (np.cumsum(seen) - 1)[used]
         hashes = np.fromiter((xxhash.xxh3_64_intdigest(c.encode(), seed=self.seed) for c in chunks), np.uint64, len(chunks))
         own = distinct // self.variants
         done = self.chunks([chunks[i] for i in own.tolist()], _mixed(hashes[own] + (distinct % self.variants).astype(np.uint64)))
