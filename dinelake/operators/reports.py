@@ -53,17 +53,23 @@ def area_report(area_business: DataFrame) -> DataFrame:
 
 
 def daily_business_trend(fact: DataFrame) -> DataFrame:
-    """Per event date: events, orders, order amount, active users, buyers and view-to-order conversion."""
+    """Per event date: events, orders, order amount, active users, buyers and view-to-order conversion.
+
+    Dates written with slashes count for the same day as those with dashes.
+    """
     is_order = F.col("behavior_type") == rules.ORDER
-    agg = fact.groupBy("dt").agg(
+    no_money = F.lit(0).cast("decimal(38,10)")
+    per_user = fact.groupBy(F.translate("dt", "/", "-").alias("dt"), "user_id").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(is_order).alias("orders"),
-        F.sum(F.when(is_order, F.coalesce(money("amount"), F.lit(0).cast("decimal(38,10)")))).alias("amount"),
-        F.count_if(F.col("behavior_type") == rules.VIEW).alias("views"),
-        F.count_distinct("user_id").alias("active_users"),
-        F.count_distinct(F.when(is_order, F.col("user_id"))).alias("buyers"))
+        F.sum(F.when(is_order, F.coalesce(money("amount"), no_money))).alias("amount"),
+        F.count_if(F.col("behavior_type") == rules.VIEW).alias("views"))
+    agg = per_user.groupBy("dt").agg(
+        F.sum("events").alias("events"), F.sum("orders").alias("orders"), F.sum("amount").alias("amount"),
+        F.sum("views").alias("views"), F.count("user_id").alias("active_users"),
+        F.count_if(F.col("user_id").isNotNull() & (F.col("orders") > 0)).alias("buyers"))
     return agg.select(
         "dt", F.col("events").cast("long"), F.col("orders").cast("long"),
-        round_half_up(F.coalesce(F.col("amount"), F.lit(0).cast("decimal(38,10)")), 2).alias("order_amount"),
+        round_half_up(F.coalesce(F.col("amount"), no_money), 2).alias("order_amount"),
         F.col("active_users").cast("long"), F.col("buyers").cast("long"),
         count_ratio(F.col("orders"), F.col("views"), 4).alias("order_conversion_rate"))
 

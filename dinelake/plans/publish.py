@@ -18,12 +18,15 @@ from dinelake.sources.warehouse import Warehouse
 
 PUBLISHED = "published"
 
+# A pair has a row for each combination of these labels; any of them may be missing.
+LABELS = ("user_age_group", "user_level", "merchant_price_level", "merchant_score_level")
+
 # Serving keys of the marts: grain plus run date.
 MART_KEYS = {
     "merchant_ranking": ["merchant_id", "dt"],
     "user_value": ["user_id", "dt"],
     "area_business": ["area", "dt"],
-    "recommendation_input": ["user_id", "merchant_id", "dt"],
+    "recommendation_input": ["user_id", "merchant_id", *LABELS, "dt"],
     "business_overview": ["dt"],
 }
 
@@ -36,10 +39,9 @@ def publish_marts(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE,
     for name, key in MART_KEYS.items():
         mart = P.stored_mart(spark, source_dir, name, dt, warehouse)
         existing = wh.read(PUBLISHED, name, mart.schema) if wh.exists(PUBLISHED, name) else None
-        wh.write_table(files.label_for_export(mart, key, existing), PUBLISHED, f"_labelled_{name}")
-        labelled = spark.read.parquet(wh.path(PUBLISHED, f"_labelled_{name}"))
+        labelled = spark.read.parquet(wh.write_table(files.label_for_export(mart, key, existing, LABELS), PUBLISHED, f"{name}_labelled"))
         out = labelled.where(F.col("export_status") == files.EXPORTED).drop("export_status")
-        out.write.mode("append").parquet(wh.path(PUBLISHED, name))
+        wh.append(out, PUBLISHED, name)
         reports.append(labelled.groupBy(F.lit(name).alias("mart"), "export_status")
                        .agg(F.count(F.lit(1)).cast("long").alias("rows")))
     result = reports[0]

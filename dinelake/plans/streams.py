@@ -18,19 +18,19 @@ def _paths(spark: SparkSession, source_dir: str, name: str, warehouse: str | Non
 def stream_behavior_ingest(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Ingest the arriving behaviour log into the date-partitioned fact; return the fact."""
     out, ckpt = _paths(spark, source_dir, "fact_behavior", warehouse)
-    S.ingest_behavior(spark, source_dir, out, ckpt, files="behavior_raw.parquet")
+    S.ingest_behavior(spark, f"{source_dir}/behavior_raw.parquet", out, ckpt)
     return S.read_fact(spark, out)
 
 
 def stream_merchant_counters(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Running per-merchant counters over the arriving behaviour log; return the result table."""
     out, ckpt = _paths(spark, source_dir, "merchant_counters", warehouse)
-    S.count_merchants(spark, source_dir, out, ckpt, files="behavior_raw.parquet")
+    S.count_merchants(spark, f"{source_dir}/behavior_raw.parquet", out, ckpt)
     return S.read_counters(spark, out)
 
 
 def stream_chat_routing(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Route arriving chat messages once each; return the routed table."""
     out, ckpt = _paths(spark, source_dir, "chat_routing", warehouse)
-    S.route_chat(spark, source_dir, out, ckpt, files="chat_turns.parquet")
+    S.route_chat(spark, f"{source_dir}/chat_turns.parquet", out, ckpt)
     return S.read_routed(spark, out)

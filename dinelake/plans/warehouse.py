@@ -87,8 +87,7 @@ def summary_from_detail(d: DetailLayer, dt: str, pairs: DataFrame | None = None)
 
 def stored_pair_totals(wh: Warehouse, fact: DataFrame) -> DataFrame:
     """Write the per-(user, merchant) event totals (one pass over the fact) and read them back."""
-    wh.write_table(W.pair_totals(fact), SUMMARY, "pair_event_totals")
-    return wh.spark.read.parquet(wh.path(SUMMARY, "pair_event_totals"))
+    return wh.spark.read.parquet(wh.write_table(W.pair_totals(fact), SUMMARY, "pair_event_totals"))
 
 
 def summary_from_source(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
@@ -107,26 +106,23 @@ def events_before(spark: SparkSession, source_dir: str, day: str) -> DataFrame:
 # ---------------------------------------------------------------- write helpers
 
 def _snapshot(wh: Warehouse, name: str, df: DataFrame, dt: str) -> DataFrame:
-    wh.write_snapshot(df, SNAPSHOT_LAYER[name], name)
-    return wh.read_snapshot(SNAPSHOT_LAYER[name], name, SNAPSHOT_SCHEMAS[name], dt)
+    return wh.read_version(wh.write_snapshot(df, SNAPSHOT_LAYER[name], name), SNAPSHOT_SCHEMAS[name])
 
 
 def write_detail(wh: Warehouse, d: DetailLayer) -> DetailLayer:
-    """Write the four detail tables; dimensions whole, fact and wide by event date."""
-    _concurrently({
+    """Write the four detail tables and return what was written, read back from storage.
+
+    Dimensions are replaced whole, fact and wide table by event date.  The frames hold only
+    the rows of this run, not dates that earlier runs stored.
+    """
+    paths = _concurrently({
         "dim_merchant": lambda: wh.write_table(d.merchants, DETAIL, "dim_merchant"),
         "dim_user": lambda: wh.write_table(d.users, DETAIL, "dim_user"),
         "fact_behavior": lambda: wh.write_partitions(d.fact, DETAIL, "fact_behavior", rebalance=True),
         "behavior_wide": lambda: wh.write_partitions(d.wide, DETAIL, "behavior_wide", rebalance=True),
     })
-    return read_detail(wh)
-
-
-def read_detail(wh: Warehouse) -> DetailLayer:
-    return DetailLayer(wh.read(DETAIL, "dim_merchant", DIM_MERCHANT),
-                       wh.read(DETAIL, "dim_user", DIM_USER),
-                       wh.read(DETAIL, "fact_behavior", FACT_BEHAVIOR),
-                       wh.read(DETAIL, "behavior_wide", BEHAVIOR_WIDE))
+    schemas = {"dim_merchant": DIM_MERCHANT, "dim_user": DIM_USER, "fact_behavior": FACT_BEHAVIOR, "behavior_wide": BEHAVIOR_WIDE}
+    return DetailLayer(*(wh.read_version(paths[name], schema) for name, schema in schemas.items()))
 
 
 def _concurrently(tasks: dict[str, Callable[[], DataFrame]], workers: int = 4) -> dict[str, DataFrame]:

@@ -1,10 +1,11 @@
-"""The layered Parquet warehouse: detail tables, date-partitioned facts and run-date snapshots.
-
-Layout: ``<root>/<layer>/<table>/`` for whole tables and ``<root>/<layer>/<table>/dt=<date>/``
-for partitioned ones.  Partitioned writes replace only the ``dt`` values present in
-the written rows (dynamic partition overwrite), so rerunning a date, or restarting a
-stopped job, leaves the other dates untouched and ends with one clean copy.
-Reads always apply the declared schema, so ``dt`` stays text.
+"""The layered Parquet warehouse: detail tables, facts by event date and run-date snapshots.
+
+Every write goes to a folder of its own, ``<root>/<layer>/<table>/version=<id>``, which is
+never changed afterwards.  An empty file in ``<table>/commits`` then makes it current, so
+readers see a write whole or not at all, and frames that still read an older version stay
+valid while jobs rewrite the table.  A write by date replaces only the dates it holds.  A job
+that stops before its commit leaves the table as it was, and a rerun ends as one clean run.
+Old versions stay on disk until they are cleared from outside.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,64 +53,93 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return _join(self.root, layer, table)
 
-    def write_table(self, df: DataFrame, layer: str, table: str) -> str:
-        """Replace a whole table."""
-        path = self.path(layer, table)
-        df.write.mode("overwrite").parquet(path)
+    def _files(self, path: str):
+        """The file system of ``path`` and the path as it knows it."""
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def _names(self, path: str) -> list[str]:
+        fs, jpath = self._files(path)
+        return sorted(f.getPath().getName() for f in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
+    def _write(self, df: DataFrame, layer: str, table: str, mode: str) -> str:
+        """Write one version and make it current: ``all`` replaces the table, ``dates`` the dates
+        it holds, ``more`` adds to the table."""
+        version = uuid.uuid4().hex
+        path = _join(self.path(layer, table), f"version={version}")
+        writer = df.withColumn("day", F.col("dt")).write.partitionBy("day") if mode == "dates" else df.write
+        writer.parquet(path)
+        fs, commit = self._files(_join(self.path(layer, table), "commits", f"{time.time_ns():020d}.{mode}.{version}"))
+        fs.mkdirs(commit.getParent())
+        fs.createNewFile(commit)
         return path
 
+    def write_table(self, df: DataFrame, layer: str, table: str) -> str:
+        """Replace a whole table; return the folder of this version."""
+        return self._write(df, layer, table, "all")
+
+    def append(self, df: DataFrame, layer: str, table: str) -> str:
+        """Add rows to a table; return the folder of the added rows."""
+        return self._write(df, layer, table, "more")
+
     def write_partitions(self, df: DataFrame, layer: str, table: str, rebalance: bool = False) -> str:
-        """Replace only the ``dt`` partitions present in ``df``; keep every other date.
+        """Replace only the ``dt`` values present in ``df``; return the folder of this version.
 
         ``rebalance`` spreads many dates over evenly sized tasks (AQE splits large
         dates), so files stay large and few instead of one per date per task.
         """
-        path = self.path(layer, table)
-        if rebalance:
-            df = df.hint("rebalance", "dt")
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("dt").parquet(path))
-        return path
+        return self._write(df.hint("rebalance", "dt") if rebalance else df, layer, table, "dates")
 
     def write_snapshot(self, df: DataFrame, layer: str, table: str) -> str:
         """Write the run-date snapshot held in ``df`` (one ``dt`` value), keeping other dates."""
         return self.write_partitions(df, layer, table)
 
     def read_marker(self, name: str) -> str | None:
-        """Text of a small marker file, or None when it was never written."""
-        path = self.path("_markers", name)
-        if not self.exists("_markers", name):
-            return None
-        rows = self.spark.read.text(path).collect()
-        return "\n".join(r.value for r in rows) if rows else ""
+        """Text of a small marker, or None when it was never written."""
+        row = self.read("markers", name, T.StructType([T.StructField("text", T.StringType())])).first()
+        return row and row["text"]
 
     def write_marker(self, name: str, text: str) -> None:
-        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite") \
-            .text(self.path("_markers", name))
+        self.write_table(self.spark.createDataFrame([(text,)], "text string").coalesce(1), "markers", name)
 
     def exists(self, layer: str, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
-
-    def read(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
-        path = self.path(layer, table)
-        if not self.exists(layer, table):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return bool(self._names(_join(self.path(layer, table), "commits")))
+
+    def _current(self, layer: str, table: str, dt: str | None) -> list[str]:
+        """Folders that make up the table now; with ``dt`` those that may hold this date."""
+        table_path = self.path(layer, table)
+        whole, dates = [], {}
+        for commit in self._names(_join(table_path, "commits")):
+            _, mode, version = commit.split(".")
+            folder = _join(table_path, f"version={version}")
+            if mode == "all":
+                whole, dates = [], {}
+            if mode == "dates":
+                dates |= {day: _join(folder, day) for day in self._names(folder) if day.startswith("day=")}
+            else:
+                whole.append(folder)
+        return whole + [path for day, path in dates.items() if dt is None or day == f"day={dt}"]
+
+    def read(self, layer: str, table: str, schema: T.StructType, dt: str | None = None) -> DataFrame:
+        """The table as it is now; with ``dt`` (a date) only the files of that date."""
+        paths = self._current(layer, table, dt)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read_version(self, path: str, schema: T.StructType) -> DataFrame:
+        """Exactly the rows of one write, whatever other jobs write meanwhile."""
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
     def read_snapshot(self, layer: str, table: str, schema: T.StructType, dt: str,
                       columns: list[str] | None = None) -> DataFrame:
         """One run date of a snapshot table; a date never written gives no rows."""
-        df = self.read(layer, table, schema).where(F.col("dt") == F.lit(dt))
+        df = self.read(layer, table, schema, dt).where(F.col("dt") == F.lit(dt))
         return df.select(*columns) if columns else df
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str, names: list[str]) -> str:
-    """Paths, sizes and modification times of the files of the named source tables, as one text.
+    """Size, number of files and last change of each named source table, as one text.
 
-    Equal fingerprints mean the stored results built from those files are still current.
+    Equal fingerprints mean that results built from those tables are still current.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -118,11 +150,9 @@ def source_fingerprint(spark: SparkSession, source_dir: str, names: list[str]) -
         if not fs.exists(path):
             parts.append(f"{name}:missing")
             continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+        content = fs.getContentSummary(path)
+        parts.append(f"{name}:{content.getLength()}:{content.getFileCount()}:{fs.getFileStatus(path).getModificationTime()}")
+    return "|".join(parts)
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -65,7 +65,10 @@ def merchant_counters(events: DataFrame) -> DataFrame:
 def count_merchants(spark: SparkSession, source: str, result_path: str, checkpoint: str,
                     max_files_per_trigger: int | None = None, trigger_once: bool = True,
                     files: str | None = None):
-    """Keep per-merchant counters of validated events up to date in ``result_path``."""
+    """Keep per-merchant counters of validated events up to date in ``result_path``.
+
+    Each batch writes its totals to a folder of its own, so readers always find a whole result.
+    """
     events = D.fact_behavior(_reader(spark, RAW_BEHAVIOR, files, max_files_per_trigger).parquet(source))
     counters = merchant_counters(events)
 
@@ -77,7 +80,7 @@ def count_merchants(spark: SparkSession, source: str, result_path: str, checkpoi
             F.col("views").cast("long").alias("total_views"),
             F.col("collections").cast("long").alias("total_collections"),
             F.col("reviews").cast("long").alias("total_reviews"), F.col("events").cast("long")
-        ).write.mode("overwrite").parquet(result_path)
+        ).write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
 
     writer = (counters.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
                       .foreachBatch(publish))
@@ -98,11 +101,13 @@ def route_chat(spark: SparkSession, source: str, routed_path: str, checkpoint: s
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    return spark.read.schema(FACT_BEHAVIOR).parquet(fact_path)
+    stored = spark.read.schema(FACT_BEHAVIOR).parquet(fact_path)
+    return stored.withColumn("dt", F.coalesce("dt", "behavior_date"))  # an empty date has no folder name
 
 
 def read_counters(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.schema(COUNTERS_SCHEMA).parquet(result_path)
+    batches = spark.read.schema(f"{COUNTERS_SCHEMA}, batch bigint").parquet(result_path)
+    return batches.where(F.col("batch") == batches.agg(F.max("batch")).scalar()).drop("batch")
 
 
 def read_routed(spark: SparkSession, routed_path: str) -> DataFrame:

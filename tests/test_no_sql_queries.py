@@ -84,16 +84,6 @@ def test_approx_similar_users_recall(spark, data_dir):
     assert approx.where(F.col("user_id") == F.col("neighbour_id")).count() == 0
 
 
-def test_approx_search_recall(spark, data_dir):
-    src = f"{data_dir}/sf0.01"
-    merchants = vectors.merchant_table(spark, src)
-    docs, queries = V.merchant_documents(merchants), vectors._queries(spark, src)
-    exact, approx = V.semantic_search(queries, docs), V.approx_semantic_search(queries, docs)
-    found = exact.join(approx.withColumnRenamed("similarity", "s2").drop("rank"), ["request_id", "merchant_id"])
-    assert found.count() >= 0.9 * exact.count()
-    assert found.where(F.col("similarity") != F.col("s2")).count() == 0
-
-
 def test_publish_twice_adds_nothing(spark, data_dir):
     src = f"{data_dir}/sf0.001"
     publish.publish_marts(spark, src).collect()

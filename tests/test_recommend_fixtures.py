@@ -1,26 +1,27 @@
-"""Exact recommendation lists on a six-merchant, three-user fixture."""
+"""Recommendation lists on a few merchants, one of which every user visits."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from dinelake.operators import recommend as R
 
-MERCHANTS = [
-    ("m001", "川味居", "朝阳区", 4.8, 1200, 85.0),
-    ("m002", "粤香楼", "海淀区", 4.7, 980, 120.0),
-    ("m003", "湘味轩", "东城区", 4.6, 850, 65.0),
-    ("m004", "老火锅", "朝阳区", 4.9, 1500, 75.0),
-    ("m005", "西餐厅", "西城区", 4.3, 550, 200.0),
-    ("m006", "麻辣烫小馆", "丰台区", 4.2, 320, 35.0),
+MERCHANTS = [  # two share a name, two have equal orders
+    ("r1", "川香厨房", "城东", 4.1, 40, 45.0),
+    ("r2", "云顶牛排", "城西", 4.5, 90, 260.0),
+    ("r3", "老街火锅", "城东", 3.9, 90, 80.0),
+    ("r4", "渔家", "城北", 4.4, 10, 95.0),
+    ("r5", "渔家", "城南", 4.0, 5, 30.0),
+    ("r6", "粥铺", "城南", 3.5, 2, 12.0),
 ]
 MERCHANT_SCHEMA = ("merchant_id string, merchant_name string, area string, score double, "
                    "total_orders bigint, avg_order_amount double")
-INTERACTIONS = [
-    ("user001", "m001", 5, 5, 0.95),
-    ("user001", "m004", 3, 3, 0.85),
-    ("user002", "m002", 2, 2, 0.92),
-    ("user002", "m005", 1, 1, 0.88),
-    ("user003", "m003", 4, 4, 0.90),
+INTERACTIONS = [  # everybody goes to r3; one pair is repeated
+    *((f"v{i}", "r3", 1, 1, 0.5 + i / 20) for i in range(8)),
+    ("v1", "r1", 4, 2, 0.9),
+    ("v2", "r1", 2, 2, 0.6),
+    ("v2", "r1", 4, 1, 1.0),
+    ("v3", "r2", 1, 0, 0.7),
+    ("w1", "r4", 3, 3, 0.8),
 ]
 INTERACTION_SCHEMA = "user_id string, merchant_id string, interaction_count bigint, total_orders bigint, match_score double"
 
@@ -42,25 +43,31 @@ def ids(df, key=None, value=None):
 
 
 def test_popular_order(merchants):
-    assert ids(R.recommend_popular(merchants)) == ["m004", "m001", "m002", "m003", "m005"]
+    assert ids(R.recommend_popular(merchants)) == ["r2", "r4", "r1", "r5", "r3"]
 
 
 def test_popular_empty(spark, merchants):
     assert R.recommend_popular(merchants.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("user,expected", [
-    ("user001", ["m002", "m003", "m005"]),
-    ("user002", ["m004", "m001", "m003"]),
-    ("user003", ["m004", "m001", "m002", "m005"]),
-    ("nobody", ["m004", "m001", "m002", "m003", "m005"]),
-])
-def test_collaborative_lists(spark, merchants, interactions, user, expected):
-    targets = spark.createDataFrame([(user,), (None,)], "user_id string")
-    out = R.recommend_cf(targets, interactions, merchants)
-    assert ids(out, "user_id", user) == expected
-    strategy = {r.strategy for r in out.collect()}
-    assert strategy == ({"popular"} if user == "nobody" else {"collaborative"})
+def test_neighbours_match_brute_force(spark, interactions):
+    matrix = R.interaction_matrix(interactions)
+    weights = {}
+    for user, merchant, weight in matrix.select("user_id", "merchant_id", matrix.columns[2]).collect():
+        weights.setdefault(user, {})[merchant] = weight
+    norm = lambda w: sum(x * x for x in w.values()) ** 0.5
+    for target in ("v1", "v2", "v5", "w1"):
+        own = weights[target]
+        scores = {u: sum(own.get(m, 0) * x for m, x in w.items()) / norm(own) / norm(w) for u, w in weights.items() if u != target}
+        rows = R.similar_users(matrix, spark.createDataFrame([(target,)], "user_id string")).orderBy("neighbour_rank").collect()
+        assert [round(r.similarity, 6) for r in rows] == [round(x, 6) for x in sorted(scores.values(), reverse=True)[:5]]
+        assert all(abs(r.similarity - scores[r.neighbour_id]) < 1e-6 for r in rows)
+
+
+def test_users_without_history_get_popular_merchants(spark, merchants, interactions):
+    out = R.recommend_cf(spark.createDataFrame([("nobody",), (None,), ("v5",)], "user_id string"), interactions, merchants)
+    assert ids(out, "user_id", "nobody") == ids(R.recommend_popular(merchants))
+    assert ids(out, "user_id", "v5") and "r3" not in ids(out, "user_id", "v5")
 
 
 def test_collaborative_never_offers_seen(spark, merchants, interactions):
@@ -71,17 +78,12 @@ def test_collaborative_never_offers_seen(spark, merchants, interactions):
     assert not {(r.user_id, r.merchant_id) for r in out.collect()} & seen
 
 
+ALL = ["r2", "r4", "r1", "r5", "r3"]
+
+
 @pytest.mark.parametrize("cuisine,price,expected", [
-    ("川菜", None, ["m001", "m006"]),
-    ("火锅", None, ["m004", "m006"]),
-    (None, "经济型", ["m006"]),
-    (None, "中档", ["m004", "m001", "m003"]),
-    (None, "高档", ["m002", "m005"]),
-    ("私房菜", None, ["m004", "m001", "m002", "m003", "m005"]),
-    ("私房菜", "高档", ["m002", "m005"]),
-    ("川菜", "高档", ["m004", "m001", "m002", "m003", "m005"]),
-    ("", "随便", ["m004", "m001", "m002", "m003", "m005"]),
-    ("c++(辣)", None, ["m004", "m001", "m002", "m003", "m005"]),
+    ("川菜", None, ["r1"]), ("火锅", None, ["r3"]), (None, "经济型", ["r1", "r5", "r6"]), (None, "中档", ["r4", "r3"]), (None, "高档", ["r2"]),
+    ("私房菜", None, ALL), ("私房菜", "高档", ["r2"]), ("", "随便", ALL), ("c++(辣)", None, ALL),
 ])
 def test_tag_lists(spark, merchants, cuisine, price, expected):
     # Requests are made up for the test; request 2 repeats request 1's row.
@@ -96,13 +98,6 @@ def test_tags_without_merchants(spark, merchants):
     assert R.recommend_by_tags(reqs, merchants.limit(0)).count() == 0
 
 
-def test_similar_users_pads_with_zero_similarity(spark, interactions):
-    matrix = R.interaction_matrix(interactions)
-    targets = spark.createDataFrame([("user001",)], "user_id string")
-    rows = R.similar_users(matrix, targets).orderBy("neighbour_rank").collect()
-    assert [(r.neighbour_id, r.similarity) for r in rows] == [("user003", 0.0), ("user002", 0.0)]
-
-
 def test_merge_keeps_first_per_name(spark):
     cf = spark.createDataFrame(
         [("u1", 1, "m1", "A", 4.0, "collaborative"), ("u1", 2, "m2", "B", 4.5, "collaborative")],

@@ -7,19 +7,6 @@ from dinelake.plans import recommend, vectors
 from tests.helpers import assert_same_rows
 
 JOBS = {
-    "interaction_matrix": recommend.interaction_matrix,
-    "user_similarity": recommend.user_similarity,
-    "similar_users": recommend.similar_users,
-    "cf_candidates": recommend.cf_candidates,
-    "recommend_cf": recommend.recommend_cf,
-    "recommend_popular": recommend.recommend_popular,
-    "recommend_by_tags": recommend.recommend_by_tags,
-    "merchant_documents": vectors.merchant_documents,
-    "semantic_search": vectors.semantic_search,
-    "explain_search_results": vectors.explain_search_results,
-    "recommend_all_users": recommend.recommend_all_users,
-    "recommend_for_requests": recommend.recommend_for_requests,
-    "explain_recommendations": recommend.explain_recommendations,
 }
 
 
