@@ -105,14 +105,20 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9, min_docs: int =
     known = docs.sparkSession.sparkContext.broadcast(bit_filter(pairs, "term"))
 
     def held(texts: list[bytes]) -> dict[str, pa.Array]:
-        out = []
+        """In how many of the texts each word stands, all in the first row."""
+        own = []
         for text in texts:
             codes = np.fromiter(map(xxhash.xxh3_64_intdigest, plain_words(text)), np.uint64) ^ np.uint64(1 << 63)
-            out.append(np.unique(codes[in_filter(known.value, codes)]).view(np.int64))
-        return {"terms": pa.array(out, pa.list_(pa.int64()))}
+            own.append(np.unique(codes[in_filter(known.value, codes)]))
+        terms, counts = np.unique(np.concatenate(own), return_counts=True)
+        sums = [{"term": term, "n": n} for term, n in zip(terms.view(np.int64).tolist(), counts.tolist())]
+        return {"terms": pa.array([sums] + [[]] * (len(texts) - 1), pa.list_(pa.struct([("term", pa.int64()), ("n", pa.int64())])))}
 
     n_docs = rows.count()
-    with_term = map_texts(docs, held, "terms array<bigint>", []).select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    with_term = (
+        map_texts(docs, held, "terms array<struct<term: bigint, n: bigint>>", []).select(F.explode("terms").alias("t"))
+        .groupBy("t.term").agg(F.sum("t.n").alias("n_term"))
+    )
     with_value = near.select("row", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
     information = -F.log2(F.col("n_value") / n_docs)
     shared = F.log2(F.col("n_both") * F.lit(float(n_docs)) / F.col("n_value") / F.col("n_term"))
