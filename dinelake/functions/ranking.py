@@ -35,7 +35,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> Data
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     ranked = tagged.join(F.broadcast(offsets), "_part")
-    return (ranked.withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
+    return (ranked.withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
                   .drop("_rid", "_part", "_pos", "_offset"))
 
 

@@ -6,7 +6,10 @@ on them like the inner joins it is defined by.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinelake import rules
@@ -14,11 +17,40 @@ from dinelake.functions.labels import band_below, lookup
 from dinelake.schemas import BEHAVIOR_WIDE, FACT_BEHAVIOR, names
 
 
+def merchant_checks() -> dict[str, Column]:
+    """What each column of a raw merchant has to fulfil."""
+    return {"merchant_id": F.col("merchant_id").isNotNull(), "merchant_name": F.col("merchant_name").isNotNull(),
+            "avg_price": F.col("avg_price") > 0, "score": F.col("score").between(*rules.SCORE_RANGE)}
+
+
+def user_checks() -> dict[str, Column]:
+    """What each column of a raw user has to fulfil."""
+    return {"user_id": F.col("user_id").isNotNull(), "age": F.col("age").between(*rules.AGE_RANGE),
+            "gender": F.col("gender").isNotNull()}
+
+
+def event_checks() -> dict[str, Column]:
+    """What each column of a raw event has to fulfil; amount and rating may be missing."""
+    amount, rating = F.col("amount"), F.col("rating")
+    needed = ("behavior_id", "user_id", "merchant_id", "behavior_type", "behavior_time")
+    return {c: F.col(c).isNotNull() for c in needed} | {
+        "amount": amount.isNull() | ((amount > 0) & (amount < rules.AMOUNT_LIMIT)),
+        "rating": rating.isNull() | rating.between(*rules.RATING_RANGE)}
+
+
+def passing(raw: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    return raw.where(reduce(and_, checks.values()))
+
+
+def rejected(raw: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    """The rows that ``passing`` drops, with ``reasons``: the columns that fail, in the order of the checks."""
+    reasons = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(c)) for c, ok in checks.items()]))
+    return raw.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+
+
 def dim_merchant(raw: DataFrame) -> DataFrame:
     """Merchants with an id, a name (empty allowed), a positive price and a score in [1, 5]."""
-    lo, hi = rules.SCORE_RANGE
-    kept = raw.where(F.col("merchant_id").isNotNull() & F.col("merchant_name").isNotNull()
-                     & (F.col("avg_price") > 0) & F.col("score").between(lo, hi))
+    kept = passing(raw, merchant_checks())
     return kept.select(
         *[F.col(c) for c in ("merchant_id", "merchant_name", "area", "avg_price", "score",
                              "main_scene", "business_hours", "dish_feature")],
@@ -28,9 +60,7 @@ def dim_merchant(raw: DataFrame) -> DataFrame:
 
 def dim_user(raw: DataFrame) -> DataFrame:
     """Users with an id, a gender (empty allowed) and an age in [18, 80]."""
-    lo, hi = rules.AGE_RANGE
-    kept = raw.where(F.col("user_id").isNotNull() & F.col("gender").isNotNull()
-                     & F.col("age").between(lo, hi))
+    kept = passing(raw, user_checks())
     return kept.select(
         *[F.col(c) for c in ("user_id", "age", "gender", "location", "occupation",
                              "preference_cuisine", "preference_price_range",
@@ -46,14 +76,7 @@ def fact_behavior(raw: DataFrame) -> DataFrame:
     (0, 10000); a rating, when present, in [1, 5].  Date and hour are cut from the
     time text as it is, so a malformed time keeps its own date text.
     """
-    amount, rating = F.col("amount"), F.col("rating")
-    lo, hi = rules.RATING_RANGE
-    kept = raw.where(
-        F.col("behavior_id").isNotNull() & F.col("user_id").isNotNull()
-        & F.col("merchant_id").isNotNull() & F.col("behavior_type").isNotNull()
-        & F.col("behavior_time").isNotNull()
-        & (amount.isNull() | ((amount > 0) & (amount < rules.AMOUNT_LIMIT)))
-        & (rating.isNull() | rating.between(lo, hi)))
+    kept = passing(raw, event_checks())
     day = F.substring("behavior_time", 1, 10)
     out = kept.select(
         "behavior_id", "user_id", "merchant_id", "behavior_type", "behavior_time",

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinelake import rules
 from dinelake.functions.numeric import count_ratio, round_half_up
 from dinelake.functions.ranking import attach_scalar, global_row_number
+from dinelake.operators.messages import route_text
 
 SCORED_COLUMNS = ["case_id", "category", "passed", "intent_match", "tool_hit", "keyword_hit", "errored",
                   "latency_ms", "response_preview"]
 
 
-def score_cases(cases: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per case and distinct result: intent, any expected tool, any expected keyword.
-
-    An empty expectation is met; an errored result misses every check.
-    """
+def checked_results(cases: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per case and distinct result, with the columns of both and those of ``score_cases``."""
     joined = cases.join(results.distinct(), "case_id")
     errored = F.col("error").isNotNull()
     intent = (F.col("expected_intent") == "") | F.coalesce(F.col("intent") == F.col("expected_intent"), F.lit(False))
@@ -25,11 +23,25 @@ def score_cases(cases: DataFrame, results: DataFrame) -> DataFrame:
         F.arrays_overlap("tools_used", "expected_tools_any"), F.lit(False))
     keywords = (F.size("expected_keywords_any") == 0) | F.coalesce(
         F.exists("expected_keywords_any", lambda k: F.contains(F.col("response"), k)), F.lit(False))
-    ok = [(~errored) & c for c in (intent, tools, keywords)]
-    return joined.select(
-        "case_id", "category", (ok[0] & ok[1] & ok[2]).alias("passed"), ok[0].alias("intent_match"),
-        ok[1].alias("tool_hit"), ok[2].alias("keyword_hit"), errored.alias("errored"), "latency_ms",
-        F.substring("response", 1, rules.PREVIEW_CHARS).alias("response_preview"))
+    return joined.withColumns({
+        "passed": ~errored & intent & tools & keywords, "intent_match": ~errored & intent,
+        "tool_hit": ~errored & tools, "keyword_hit": ~errored & keywords, "errored": errored,
+        "response_preview": F.substring("response", 1, rules.PREVIEW_CHARS)})
+
+
+def missed_checks() -> Column:
+    """The checks that a scored row missed, or only ``error``."""
+    return F.when(F.col("errored"), F.array(F.lit("error"))).otherwise(F.array_compact(F.array(
+        F.when(~F.col("intent_match"), F.lit("intent")), F.when(~F.col("tool_hit"), F.lit("tool")),
+        F.when(~F.col("keyword_hit"), F.lit("keyword")))))
+
+
+def score_cases(cases: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per case and distinct result: intent, any expected tool, any expected keyword.
+
+    An empty expectation is met; an errored result misses every check.
+    """
+    return checked_results(cases, results).select(*SCORED_COLUMNS)
 
 
 def _count(cond: Column) -> Column:
@@ -83,12 +95,29 @@ def eval_by_category(scored: DataFrame) -> DataFrame:
         F.when(accuracy == 1, "PASS").when(accuracy == 0, "FAIL").otherwise("PARTIAL").alias("status"))
 
 
-def failed_cases(cases: DataFrame, results: DataFrame, category: str, limit: int = 20) -> DataFrame:
-    """Failures among the first ``limit`` cases of ``category`` (by case number), with missed checks."""
-    first = cases.where(F.col("category") == category).orderBy("case_no").limit(limit)
-    scored = score_cases(first, results).join(first.select("case_id", "case_no"), "case_id")
-    missed = F.when(F.col("errored"), F.array(F.lit("error"))).otherwise(F.array_compact(F.array(
-        F.when(~F.col("intent_match"), F.lit("intent")), F.when(~F.col("tool_hit"), F.lit("tool")),
-        F.when(~F.col("keyword_hit"), F.lit("keyword")))))
-    return scored.where(~F.col("passed")).select("case_id", "case_no", missed.alias("missed"),
-                                                  "response_preview")
+def failed_cases(cases: DataFrame, results: DataFrame, category: str | None = None,
+                 limit: int | None = None) -> DataFrame:
+    """Failures among the cases of ``category`` (or of all), or among its first ``limit`` by case number."""
+    chosen = cases if category is None else cases.where(F.col("category") == category)
+    if limit is not None:
+        chosen = chosen.orderBy("case_no").limit(limit)
+    return checked_results(chosen, results).where(~F.col("passed")).select(
+        "case_id", "case_no", missed_checks().alias("missed"), "response_preview")
+
+
+def failure_report(cases: DataFrame, results: DataFrame) -> DataFrame:
+    """Every failed case and result: what was expected, what came back and which checks it missed."""
+    return checked_results(cases, results).where(~F.col("passed")).select(
+        "case_id", "category", "input", "expected_intent", F.col("intent").alias("actual_intent"), "expected_tools_any",
+        F.col("tools_used").alias("actual_tools"), "expected_keywords_any", missed_checks().alias("missed"), "error",
+        "response_preview")
+
+
+def router_confusion(cases: DataFrame) -> DataFrame:
+    """How often the keyword router takes each expected intent for which; no expectation is always met."""
+    intent, _ = route_text(F.coalesce("input", F.lit("")))
+    counts = cases.groupBy("expected_intent", intent.alias("routed_intent")).agg(F.count(F.lit(1)).alias("cases"))
+    total = F.sum("cases").over(Window.partitionBy("expected_intent"))
+    expected = F.col("expected_intent")
+    return counts.select("expected_intent", "routed_intent", "cases", count_ratio(F.col("cases"), total, 4).alias("share"),
+                         ((expected == "") | (expected == F.col("routed_intent"))).alias("correct"))

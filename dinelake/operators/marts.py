@@ -28,7 +28,7 @@ def merchant_ranking(merchant_stats: DataFrame, dt: str) -> DataFrame:
     ranked = global_row_number(base, [F.col("total_orders").desc(), mid], "order_ranking")
     ranked = global_row_number(ranked, [F.col("score").desc(), mid], "score_ranking")
     ranked = global_row_number(ranked, [F.col("_composite").desc(), mid], "composite_ranking")
-    return ranked.withColumn("dt", F.lit(dt)).select(*names(MERCHANT_RANKING))
+    return ranked.withColumn("dt", F.lit(dt)).select(*[F.col(f.name).cast(f.dataType) for f in MERCHANT_RANKING.fields])
 
 
 def user_value(user_stats: DataFrame, match: DataFrame, dt: str) -> DataFrame:

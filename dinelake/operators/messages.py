@@ -29,25 +29,27 @@ def _any_in(text: Column, words: Sequence[str]) -> Column:
     return F.exists(F.array(*[F.lit(w) for w in words]), lambda w: F.contains(text, w))
 
 
-def classify_intent(messages: DataFrame,
-                    recommend_words: Sequence[str] = tuple(rules.INTENT_RECOMMEND_WORDS),
-                    analysis_words: Sequence[str] = tuple(rules.INTENT_ANALYSIS_WORDS),
-                    profile_words: Sequence[str] = tuple(rules.INTENT_PROFILE_WORDS)) -> DataFrame:
-    """Route each message to recommendation, analysis, profile, complex or chat.
+def route_text(text: Column, recommend_words: Sequence[str] = tuple(rules.INTENT_RECOMMEND_WORDS),
+               analysis_words: Sequence[str] = tuple(rules.INTENT_ANALYSIS_WORDS),
+               profile_words: Sequence[str] = tuple(rules.INTENT_PROFILE_WORDS)) -> tuple[Column, Column]:
+    """Intent (recommendation, analysis, profile, complex or chat) and route of a text.
 
     Recommend words together with analysis or profile words make it complex, routed
     to every flagged class; otherwise the first flagged class; else chat with no route.
     """
-    low = F.lower(F.col("text"))
+    low = F.lower(text)
     rec, ana, pro = _any_in(low, recommend_words), _any_in(low, analysis_words), _any_in(low, profile_words)
     flagged = F.array_compact(F.array(F.when(rec, F.lit(RECOMMENDATION)), F.when(ana, F.lit(ANALYSIS)),
                                       F.when(pro, F.lit(PROFILE))))
     intent = (F.when(rec & (ana | pro), F.lit(COMPLEX))
                .when(rec, F.lit(RECOMMENDATION)).when(ana, F.lit(ANALYSIS)).when(pro, F.lit(PROFILE))
                .otherwise(F.lit(CHAT)))
-    route = (F.when(rec & (ana | pro), flagged)
-              .when(F.size(flagged) > 0, F.slice(flagged, 1, 1))
-              .otherwise(F.array().cast("array<string>")))
+    return intent, F.when(rec, flagged).otherwise(F.slice(flagged, 1, 1))
+
+
+def classify_intent(messages: DataFrame, **words: Sequence[str]) -> DataFrame:
+    """Intent and route of each message; ``words`` replaces the word lists of ``route_text``."""
+    intent, route = route_text(F.col("text"), **words)
     return messages.select("thread_id", "turn", intent.alias("intent"), route.alias("route"))
 
 

@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinelake import rules
+from dinelake.functions.numeric import count_ratio
 from dinelake.functions.ranking import attach_scalar, global_row_number, top_k_per_group
+from dinelake.operators.neighbours import closest_first, cosine, nearest, salted_pairs
 from dinelake.operators.reports import popularity_order
 
 MERCHANT_COLUMNS = ["merchant_id", "merchant_name", "area", "score", "total_orders", "avg_order_amount"]
@@ -57,31 +59,19 @@ def user_codes(matrix: DataFrame) -> DataFrame:
 
 
 def _encode(matrix: DataFrame, codes: DataFrame) -> DataFrame:
-    return matrix.join(codes, "user_id").select(F.col("uid").alias("a"), "merchant_id", "weight")
-
-
-def _salted_pairs(mine: DataFrame, theirs: DataFrame, salts: int) -> DataFrame:
-    """Join target rows to all rows of the same merchant, spread over ``salts`` buckets of the other user.
-
-    A merchant held by many users would otherwise produce all of its pairs in one
-    task: the other side is split by a hash of the other user and the (much smaller)
-    target side is repeated once per bucket.
-    """
-    mine = mine.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    theirs = theirs.withColumn("_salt", F.pmod(F.xxhash64("b"), F.lit(salts)).cast("int"))
-    return mine.join(theirs, ["merchant_id", "_salt"]).drop("_salt")
+    return matrix.join(codes, "user_id").select(F.col("uid").alias("a"), F.col("merchant_id").alias("feature"), "weight")
 
 
 def _coded_similarity(coded: DataFrame, target_codes: DataFrame, salts: int) -> DataFrame:
     """``(a, b, similarity)`` on user codes for every target a and other user b sharing a merchant."""
     norms = coded.groupBy("a").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    mine = coded.join(target_codes, "a", "left_semi").select("a", "merchant_id", F.col("weight").alias("wa"))
-    theirs = coded.select(F.col("a").alias("b"), "merchant_id", F.col("weight").alias("wb"))
-    dots = (_salted_pairs(mine, theirs, salts).where(F.col("a") != F.col("b"))
+    mine = coded.join(target_codes, "a", "left_semi").select("a", "feature", F.col("weight").alias("wa"))
+    theirs = coded.select(F.col("a").alias("b"), "feature", F.col("weight").alias("wb"))
+    dots = (salted_pairs(mine, theirs, salts).where(F.col("a") != F.col("b"))
             .groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
     sims = (dots.join(norms.select("a", F.col("norm").alias("na")), "a")
                 .join(norms.select(F.col("a").alias("b"), F.col("norm").alias("nb")), "b"))
-    return sims.select("a", "b", F.round(F.col("dot") / (F.col("na") * F.col("nb")), 12).alias("similarity"))
+    return sims.select("a", "b", cosine(F.col("dot"), F.col("na"), F.col("nb")).alias("similarity"))
 
 
 def _target_codes(targets: DataFrame, codes: DataFrame) -> DataFrame:
@@ -100,7 +90,7 @@ def user_similarity(matrix: DataFrame, targets: DataFrame, salts: int = 16) -> D
     Only the targets' rows start the join on merchant, so the work is
     (target rows x users of their merchants), never all pairs of the matrix.
     Weights are counts (or their means), so double products sum exactly in any
-    order for whole counts; the cosine is rounded to 12 places, which keeps it
+    order for whole counts; the cosine is rounded to 14 places, which keeps it
     repeatable and symmetric.
     """
     codes = user_codes(matrix)
@@ -109,22 +99,20 @@ def user_similarity(matrix: DataFrame, targets: DataFrame, salts: int = 16) -> D
     return out.select("user_id", "other_user_id", "similarity")
 
 
-def similar_users(matrix: DataFrame, targets: DataFrame, k: int = 5, salts: int = 16) -> DataFrame:
+def similar_users(matrix: DataFrame, targets: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most similar other users of each target, ties to the larger user id.
 
     Users sharing no merchant have similarity 0 and still fill the list.  Instead
     of pairing every target with every user, the ``k + 1`` largest user ids are
     added as zero-similarity candidates: at most ``p`` of them are real neighbours
     and one is the target itself, so a target with ``p`` positive neighbours always
-    finds the ``k - p`` zero-similarity users it needs among them.  The real pairs
-    are cut to their top ``k`` per target before the padding is added, and only the
-    final rows are turned back into user ids.
+    finds the ``k - p`` zero-similarity users it needs among them.  Only the final
+    rows are turned back into user ids.
     """
     codes = user_codes(matrix)
     target_codes = _target_codes(targets, codes)
-    order = [F.round("similarity", 9).desc(), F.col("b").desc()]
-    sims = _coded_similarity(_encode(matrix, codes), target_codes, salts)
-    best = top_k_per_group(sims, ["a"], order, k, "_r").drop("_r")
+    order = closest_first()
+    best = nearest(_encode(matrix, codes), target_codes, k)
     padding = codes.orderBy(F.col("uid").desc()).limit(k + 1).agg(F.collect_list("uid").alias("_pad"))
     padded = (attach_scalar(target_codes, padding)
               .select("a", F.explode("_pad").alias("b"), F.lit(0.0).alias("similarity"))
@@ -166,6 +154,14 @@ def _popular_for(keys: DataFrame, merchants: DataFrame, n: int) -> DataFrame:
             .select(*keys.columns, "_it.*"))
 
 
+def lists_from_neighbours(neighbours: DataFrame, interactions: DataFrame, merchants: DataFrame,
+                          n: int = 5, per_user: int = 10) -> DataFrame:
+    """Each user's first ``n`` candidate merchants in popularity order."""
+    listed = cf_candidates(neighbours, interactions, per_user).join(merchants.select(*MERCHANT_COLUMNS), "merchant_id")
+    ranked = top_k_per_group(listed, ["user_id"], popularity_order(), n, "rank")
+    return ranked.select("user_id", F.col("rank").cast("int"), *MERCHANT_COLUMNS, F.lit(COLLABORATIVE).alias("strategy"))
+
+
 def recommend_cf(targets: DataFrame, interactions: DataFrame, merchants: DataFrame,
                  n: int = 5, k: int = 5, per_user: int = 10) -> DataFrame:
     """Collaborative lists for every distinct target user; popular lists for users without history.
@@ -176,12 +172,7 @@ def recommend_cf(targets: DataFrame, interactions: DataFrame, merchants: DataFra
     matrix = interaction_matrix(interactions)
     ids = targets.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     known = targets_in_matrix(ids, matrix)
-    neighbours = similar_users(matrix, known, k)
-    candidates = cf_candidates(neighbours, interactions, per_user)
-    listed = candidates.join(merchants.select(*MERCHANT_COLUMNS), "merchant_id")
-    ranked = top_k_per_group(listed, ["user_id"], popularity_order(), n, "rank")
-    cf = ranked.select("user_id", F.col("rank").cast("int"), *MERCHANT_COLUMNS,
-                       F.lit(COLLABORATIVE).alias("strategy"))
+    cf = lists_from_neighbours(similar_users(matrix, known, k), interactions, merchants, n, per_user)
     unknown = ids.join(known, "user_id", "left_anti")
     popular = _popular_for(unknown, merchants, n)
     return cf.unionByName(popular.select(*cf.columns))
@@ -406,42 +397,56 @@ def recommend_for_messages(types: DataFrame, user_ids: DataFrame, tags: DataFram
     return cf_rows.select(*cols).unionByName(tag_rows.select(*cols)).unionByName(popular.select(*cols))
 
 
-def approx_similar_users(matrix: DataFrame, k: int = 5, hot_fraction: float = 0.05,
-                         shortlist: int | None = None) -> DataFrame:
-    """Approximate ``k`` nearest users (similarity > 0) for every user of the matrix.
-
-    Pairs through ordinary merchants come from the sparse self-join.  A hot merchant
-    (held by more than ``hot_fraction`` of the users) would make that join
-    quadratic, so its users are paired only with its shortlist: the ``shortlist``
-    users most concentrated on it (weight / vector norm, ties to the larger id).
-    For two users sharing only that merchant, cosine = concentration(a) x
-    concentration(b), so the shortlist holds exactly their best partners.  Every
-    candidate pair is scored with its exact cosine over all shared merchants.
-    """
-    shortlist = shortlist or 4 * (k + 1)
+def neighbours_of_all(matrix: DataFrame, k: int = 5) -> DataFrame:
+    """Up to ``k`` nearest other users (similarity > 0) of every user of the matrix."""
     codes = user_codes(matrix)
-    coded = _encode(matrix, codes)
-    norms = coded.groupBy("a").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    n_users = codes.agg(F.count(F.lit(1)).alias("_users"))
-    degree = coded.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("_deg"))
-    degree = attach_scalar(degree, n_users).withColumn("_hot", F.col("_deg") > F.col("_users") * hot_fraction)
-    rows = coded.join(degree.select("merchant_id", "_hot"), "merchant_id")
-    cold = rows.where(~F.col("_hot")).select("a", "merchant_id")
-    via_cold = (cold.join(cold.withColumnRenamed("a", "b"), "merchant_id")
-                    .where(F.col("a") != F.col("b")).select("a", "b"))
-    hot = rows.where(F.col("_hot")).join(norms, "a").withColumn("_conc", F.col("weight") / F.col("norm"))
-    best = top_k_per_group(hot, ["merchant_id"], [F.col("_conc").desc(), F.col("a").desc()],
-                           shortlist, "_r").select("merchant_id", F.col("a").alias("b"))
-    via_hot = (hot.select("a", "merchant_id").join(best, "merchant_id")
-                  .where(F.col("a") != F.col("b")).select("a", "b"))
-    pairs = via_cold.unionByName(via_hot).distinct()
-    mine = coded.select("a", "merchant_id", F.col("weight").alias("wa"))
-    theirs = coded.select(F.col("a").alias("b"), "merchant_id", F.col("weight").alias("wb"))
-    dots = (pairs.join(mine, "a").join(theirs, ["b", "merchant_id"])
-                 .groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
-    sims = (dots.join(norms.select("a", F.col("norm").alias("na")), "a")
-                .join(norms.select(F.col("a").alias("b"), F.col("norm").alias("nb")), "b")
-                .select("a", "b", F.round(F.col("dot") / (F.col("na") * F.col("nb")), 12).alias("similarity")))
-    ranked = top_k_per_group(sims, ["a"], [F.round("similarity", 9).desc(), F.col("b").desc()], k, "neighbour_rank")
+    near = nearest(_encode(matrix, codes), codes.select(F.col("uid").alias("a")), k)
+    ranked = top_k_per_group(near, ["a"], closest_first(), k, "neighbour_rank")
     out = _decode(_decode(ranked, codes, "a", "user_id"), codes, "b", "neighbour_id")
     return out.select("user_id", F.col("neighbour_rank").cast("int"), "neighbour_id", "similarity")
+
+
+def similar_merchants(matrix: DataFrame, merchants: DataFrame, k: int = 5) -> DataFrame:
+    """For each merchant the ``k`` others whose visitors are most alike, ties to the smaller id.
+
+    Only merchants with a row in ``merchants`` count; repeated rows give their smallest name.
+    """
+    names = merchants.groupBy("merchant_id").agg(F.min("merchant_name").alias("name"))
+    known = matrix.join(names, "merchant_id", "left_semi")
+    codes = global_row_number(known.select("merchant_id").distinct(), [F.col("merchant_id").desc()], "code")
+    cells = known.join(codes, "merchant_id").select(F.col("code").alias("a"), F.col("user_id").alias("feature"), "weight")
+    near = nearest(cells, codes.select(F.col("code").alias("a")), k)
+    ranked = top_k_per_group(near, ["a"], closest_first(), k, "rank")
+    other = codes.join(names, "merchant_id").select(
+        F.col("code").alias("b"), F.col("merchant_id").alias("similar_id"), F.col("name").alias("similar_name"))
+    return ranked.join(codes.withColumnRenamed("code", "a"), "a").join(other, "b").select(
+        "merchant_id", F.col("rank").cast("int").alias("rank"), "similar_id", "similar_name",
+        F.round("similarity", 9).alias("similarity"))
+
+
+def backtest(lists: DataFrame, popular: DataFrame, training: DataFrame, later: DataFrame) -> DataFrame:
+    """How many merchants that users turned to later stood in their lists, for both strategies.
+
+    ``lists`` holds each user's collaborative list and ``popular`` the list that everybody
+    gets.  A pair of ``later`` counts if its user is in ``training`` without that merchant.
+    """
+    pairs = ["user_id", "merchant_id"]
+    held = (later.select(*pairs).distinct().join(training.select("user_id").distinct(), "user_id", "left_semi")
+                 .join(training.select(*pairs).distinct(), pairs, "left_anti"))
+    users = held.select("user_id").distinct()
+    packed = popular.agg(F.collect_list("merchant_id").alias("_items"))
+    offered = (lists.join(users, "user_id", "left_semi").select(F.lit(COLLABORATIVE).alias("strategy"), *pairs)
+               .unionByName(attach_scalar(users, packed).select(
+                   F.lit(POPULAR).alias("strategy"), "user_id", F.explode("_items").alias("merchant_id"))))
+    found = offered.join(held.withColumn("_hit", F.lit(1)), pairs, "left")
+    per_user = found.groupBy("strategy", "user_id").agg(F.count(F.lit(1)).alias("n"), F.count("_hit").alias("hit"))
+    counts = per_user.groupBy("strategy").agg(F.sum("n").alias("recommended"), F.sum("hit").alias("hits"),
+                                              F.count_if(F.col("hit") > 0).alias("users_hit"))
+    totals = held.groupBy("user_id").count().agg(
+        F.count(F.lit(1)).alias("users"), F.coalesce(F.sum("count"), F.lit(0)).alias("held_out"))
+    both = totals.withColumn("strategy", F.explode(F.array(F.lit(COLLABORATIVE), F.lit(POPULAR))))
+    whole = both.join(counts, "strategy", "left").fillna(0, ["recommended", "hits", "users_hit"])
+    share = lambda part, total: count_ratio(F.col(part), F.col(total), 4)
+    return whole.select("strategy", "users", "held_out", "recommended", "hits", "users_hit",
+                        share("hits", "recommended").alias("precision"), share("hits", "held_out").alias("recall"),
+                        share("users_hit", "users").alias("hit_rate"))

@@ -84,3 +84,21 @@ def hourly_order_profile(fact: DataFrame) -> DataFrame:
     return attach_scalar(per_hour, total).select(
         "behavior_hour", F.col("orders").cast("long"), round_half_up(F.col("amount"), 2).alias("order_amount"),
         count_ratio(F.col("orders"), F.col("_all"), 4).alias("order_share"))
+
+
+def retention_cohorts(fact: DataFrame) -> DataFrame:
+    """Per week of first order and weeks since: the users who ordered, and their share of the cohort.
+
+    Weeks start on Monday.  Orders without a real date do not count.
+    """
+    day = F.translate("behavior_date", "/", "-")
+    ordered = fact.where((F.col("behavior_type") == rules.ORDER) & day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+    weeks = ordered.select("user_id", F.trunc(day.try_cast("date"), "week").alias("week")).where("week is not null")
+    users = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"), F.collect_set("week").alias("weeks"))
+    active = (users.select("cohort_week", F.explode("weeks").alias("week"))
+                   .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
+                   .agg(F.count(F.lit(1)).alias("active_users")))
+    size = F.max("active_users").over(Window.partitionBy("cohort_week"))  # all are active in their first week
+    return active.withColumn("cohort_users", size).select(
+        "cohort_week", "week_offset", "cohort_users", "active_users",
+        count_ratio(F.col("active_users"), F.col("cohort_users"), 4).alias("retention"))

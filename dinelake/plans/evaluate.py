@@ -28,13 +28,23 @@ def eval_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.eval_by_category(_scored(spark, source_dir))
 
 
-def failed_cases(spark: SparkSession, source_dir: str, category: str = "recommendation_cuisine",
-                 limit: int = 20) -> DataFrame:
-    """Failures among the first cases of one category."""
+def failed_cases(spark: SparkSession, source_dir: str, category: str | None = "recommendation_cuisine",
+                 limit: int | None = 20) -> DataFrame:
+    """Failures among the first cases of one category; None stands for all categories or all cases."""
     return E.failed_cases(read_source(spark, source_dir, "eval_cases"),
                           read_source(spark, source_dir, "eval_results"), category, limit)
 
 
+def failure_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every failed case of all categories, with what was expected and what came back."""
+    return E.failure_report(read_source(spark, source_dir, "eval_cases"), read_source(spark, source_dir, "eval_results"))
+
+
+def evaluate_router(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which intents the keyword router takes for which, over all cases."""
+    return E.router_confusion(read_source(spark, source_dir, "eval_cases"))
+
+
 def evaluate_run(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Score the run and write a JSON report (summary, categories, results); return the summary row."""
     wh = Warehouse.for_source(spark, source_dir, warehouse)

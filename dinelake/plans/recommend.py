@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from dinelake.operators import recommend as R
 from dinelake.operators import reports
+from dinelake.operators.detail import fact_behavior
+from dinelake.operators.marts import recommendation_input
 from dinelake.plans import warehouse as P
 from dinelake.schemas import RECOMMENDATION
 from dinelake.sources.warehouse import Warehouse, read_source
@@ -127,6 +129,36 @@ def interaction_pivot(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE
     return R.interaction_pivot(R.interaction_matrix(i.interactions), top)
 
 
-def approx_similar_users(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE, k: int = 5) -> DataFrame:
-    """Approximate five nearest users of every matrix user, each scored with its exact cosine."""
-    return R.approx_similar_users(R.interaction_matrix(inputs(spark, source_dir, dt).interactions), k)
+def neighbours_of_all(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE, k: int = 5) -> DataFrame:
+    """Up to five nearest users of every matrix user, without padding by users that share nothing."""
+    return R.neighbours_of_all(R.interaction_matrix(inputs(spark, source_dir, dt).interactions), k)
+
+
+def lists_for_all(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE, n: int = 5,
+                  warehouse: str | None = None) -> DataFrame:
+    """Nightly lists for all users from neighbours that share a merchant, written as the ``dt`` snapshot."""
+    wh = Warehouse.for_source(spark, source_dir, warehouse)
+    i = inputs(spark, source_dir, dt, warehouse)
+    near = R.neighbours_of_all(R.interaction_matrix(i.interactions))
+    lists = R.lists_from_neighbours(near, i.interactions, i.merchants, n).withColumn("dt", F.lit(dt))
+    return wh.read_version(wh.write_snapshot(lists, SERVING, "neighbour_recommendations"), lists.schema).drop("dt")
+
+
+def similar_merchants(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE, k: int = 5) -> DataFrame:
+    """For every merchant the five others visited by the most similar users."""
+    i = inputs(spark, source_dir, dt)
+    return R.similar_merchants(R.interaction_matrix(i.interactions), i.merchants, k)
+
+
+def backtest_recommendations(spark: SparkSession, source_dir: str, cutoff: str = "2026-03-01",
+                             warehouse: str | None = None) -> DataFrame:
+    """Build lists from the events before ``cutoff`` and score them on the events from then on."""
+    wh = Warehouse.for_source(spark, source_dir, warehouse)
+    events = read_source(spark, source_dir, "behavior_raw")
+    day = F.translate(F.substring("behavior_time", 1, 10), "/", "-")
+    s = P.summary_from_source(spark, source_dir, cutoff, events.where(day < cutoff))
+    store = lambda df, name: spark.read.parquet(wh.write_table(df, "backtest", name))
+    merchants = store(R.merchant_table(s.merchant_stats), "merchants")
+    training = store(recommendation_input(s.match, cutoff), "interactions")
+    lists = R.recommend_cf(training.select("user_id").distinct(), training, merchants)
+    return R.backtest(lists, R.recommend_popular(merchants), training, fact_behavior(events.where(day >= cutoff)))

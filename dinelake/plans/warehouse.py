@@ -381,3 +381,21 @@ def daily_business_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_order_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, amount and share of orders per hour of day."""
     return reports.hourly_order_profile(D.fact_behavior(read_source(spark, source_dir, "behavior_raw")))
+
+
+def retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the users who first ordered in a week, how many order again in each later week."""
+    return reports.retention_cohorts(D.fact_behavior(read_source(spark, source_dir, "behavior_raw")))
+
+
+def quarantine_rejects(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store every raw row that the detail layer drops, with all reasons; return their ids and reasons."""
+    wh = Warehouse.for_source(spark, source_dir, warehouse)
+    parts = []
+    for source, table, key, checks in (("merchant", "merchant_raw", "merchant_id", D.merchant_checks()),
+                                       ("users", "user_raw", "user_id", D.user_checks()),
+                                       ("behavior", "behavior_raw", "behavior_id", D.event_checks())):
+        rows = D.rejected(read_source(spark, source_dir, table), checks)
+        stored = wh.read_version(wh.write_table(rows, "quarantine", table), rows.schema)
+        parts.append(stored.select(F.lit(source).alias("source"), F.col(key).alias("record_id"), "reasons"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

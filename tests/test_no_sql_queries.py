@@ -73,17 +73,6 @@ def test_embeddings_are_equal_for_equal_texts(spark):
     assert {r.encoder for r in rows.values()} == {"hashed-bigram-64"}
 
 
-def test_approx_similar_users_recall(spark, data_dir):
-    i = recommend.inputs(spark, f"{data_dir}/sf0.01")
-    matrix = R.interaction_matrix(i.interactions).cache()
-    exact = R.similar_users(matrix, matrix.select("user_id")).where("similarity > 0")
-    approx = R.approx_similar_users(matrix)
-    found = exact.join(approx, ["user_id", "neighbour_id"])
-    assert found.count() >= 0.9 * exact.count()
-    assert found.where(F.abs(exact["similarity"] - approx["similarity"]) > 1e-9).count() == 0
-    assert approx.where(F.col("user_id") == F.col("neighbour_id")).count() == 0
-
-
 def test_publish_twice_adds_nothing(spark, data_dir):
     src = f"{data_dir}/sf0.001"
     publish.publish_marts(spark, src).collect()
