@@ -52,11 +52,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder the cluster names (``spark.checkpoint.dir``).
 
     Only when the session has none, a ``_checkpoints`` folder inside the (shared)
-    warehouse folder is used.
+    warehouse folder is used.  A cluster has to name one of the two.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
+        named = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WAREHOUSE_CONF, None)
+        if not named and not sc.master.startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir or {WAREHOUSE_CONF} to a folder that all executors share")
         path = spark.conf.get("spark.checkpoint.dir", None) or (
             warehouse_base(spark).rstrip("/") + "/dinelake/_checkpoints")
         sc.setCheckpointDir(path)
