@@ -213,8 +213,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 
     Words are runs of characters other than white space, with A-Z in lower case; a text of
     fewer than ``shingle_words`` words is one shingle, and one without words (null, empty)
-    has fingerprint 0.  Returns document (the input row), doc_id, fingerprint (16 hex
-    digits) and component_id, the smallest doc_id of the group.  A row without a doc_id
+    has fingerprint 0.  Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id of the group.  A row without a doc_id
     joins the group of an equal fingerprint if there is one; else its component_id is null.
     """
     prints = cut_lineage(fingerprints(docs, shingle_words, ["doc_id"]))
