@@ -1,16 +1,18 @@
-"""Personal data in documents, and the words around it that give it away.
+"""Personal data in documents, and the words that give it away.
 
 E-mail addresses, network addresses, payment cards and phone numbers are protected values.
-A word that stands near such a value in several documents, and in few documents without it,
-tells readers which value was removed.  How much it tells is the pointwise mutual information
-of word and value, as a share of the information in the value itself; 1 means that the word
-never stands in a document without the value.
+Most of them stand in one document only, so a value also counts as one of its kind and of its
+group (the domain of a mail address, the first digits of a number).  A word that stands in
+documents with such a value, kind or group, and in few documents without it, tells readers
+what was removed.  How much it tells is the pointwise mutual information of the two, as a
+share of the information in the value, kind or group itself; 1 means that the word never
+stands in a document without it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,12 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MAYBE = re.compile(r"[0-9@]")
-WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]{4,}")
-#: Characters on either side of a value in which words count as near.
-NEAR = 100
-MENTION = "array<struct<value: bigint, term: bigint, start: int, end: int>>"
+WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 FOUND = "array<struct<start: int, order: int, kind: string, end: int>>"
 SPAN_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("order", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
-MENTION_TYPE = pa.list_(pa.struct([("value", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
+MENTION = "array<struct<term: bigint, places: array<struct<start: int, end: int>>>>"
+MENTION_TYPE = pa.list_(pa.struct([("term", pa.int64()), ("places", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
+LONGS = pa.list_(pa.int64())
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -68,63 +69,129 @@ def values(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _code(word: str) -> int:
-    """The same hash for a word here and among ``plain_words``."""
-    return xxhash.xxh3_64_intdigest(word.encode().lower()) - (1 << 63)
+def entities(text: str, found: list[tuple[int, int, int]]) -> set[str]:
+    """What the values of a text are: each value, its group and its kind."""
+    out = set()
+    for start, k, end in found:
+        value = text[start:end].lower()
+        if k == 0:
+            group = value.rpartition("@")[2]
+        elif k == 1:
+            group = value.rpartition(".")[0]
+        else:
+            value = "".join(filter(str.isdigit, value))
+            group = value[:6] if k == 2 else value[:-4]
+        out |= {KINDS[k], f"{KINDS[k]} {value}", f"{KINDS[k]} {group} ..."}
+    return out
 
 
-def mentions(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
-    """The words near each value that are not part of a value themselves."""
-    out = []
+def blanked(text: str, found: list[tuple[int, int, int]]) -> str:
+    """The text with spaces in place of its values; all else keeps its place."""
+    parts, done = [], 0
     for start, _, end in found:
-        value = _code(text[start:end])
-        for m in WORD.finditer(text, max(start - NEAR, 0), end + NEAR):
-            if not any(m.start() < b and a < m.end() for a, _, b in found):
-                out.append({"value": value, "term": _code(m[0]), "start": m.start(), "end": m.end()})
-    return out
+        if end > done:
+            start = max(start, done)
+            parts += [text[done:start], " " * (end - start)]
+            done = end
+    return "".join([*parts, text[done:]]) if found else text
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.9, min_docs: int = 3) -> DataFrame:
-    """doc_id and found, an array of kind, start and end (exclusive) in code points, for each row.
+def _codes(words: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+
+
+def _passing(lists: pa.ListArray, known: np.ndarray) -> pa.ListArray:
+    """The lists without the hashes that are not in the filter."""
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    codes = lists.flatten().to_numpy()
+    passes = in_filter(known, codes.view(np.uint64))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(passes)])[ends], pa.int32()), pa.array(codes[passes]))
+
 
-    Values come first; a word near a value is found as a ``term`` if ``min_docs`` documents
-    or more have it near that value and it discloses ``threshold`` or more of the value.  The
-    documents that hold a word are counted over the whole corpus.  A null text is empty.
+def telling_words(docs: DataFrame, threshold: float, min_docs: int) -> DataFrame:
+    """term: the hash of each word that discloses ``threshold`` or more of a value, its group or its kind.
+
+    Words and values are counted together by whole document.  What stands in fewer than
+    ``min_docs`` documents with a value cannot be telling and is left out early.
     """
-    def scan(texts: list[bytes]) -> dict[str, pa.Array]:
-        spans, near = [], []
+    def with_values(texts: list[bytes]) -> dict[str, pa.Array]:
+        held, words = [], []
         for text in map(bytes.decode, texts):
             found = values(text)
-            spans.append([{"start": a, "order": k, "kind": KINDS[k], "end": b} for a, k, b in found])
-            near.append(mentions(text, found))
-        return {"found": pa.array(spans, SPAN_TYPE), "near": pa.array(near, MENTION_TYPE)}
-
-    rows = cut_lineage(map_texts(docs, scan, f"found {FOUND}, near {MENTION}", ["doc_id"])).withColumn("row", F.monotonically_increasing_id())
-    near = rows.select("row", F.explode("near").alias("m")).select("row", "m.*")
-    pairs = cut_lineage(near.select("row", "value", "term").distinct().groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_docs))
-    known = docs.sparkSession.sparkContext.broadcast(bit_filter(pairs, "term"))
-
-    def held(texts: list[bytes]) -> dict[str, pa.Array]:
-        """In how many of the texts each word stands, all in the first row."""
-        own = []
+            held.append(_codes(e.encode() for e in entities(text, found)).view(np.int64))
+            words.append(_codes(set(plain_words(blanked(text, found).encode())) if found else ()).view(np.int64))
+        return {"entities": pa.array(held, LONGS), "terms": pa.array(words, LONGS)}
+
+    n_docs = docs.count()
+    protected = cut_lineage(map_texts(docs, with_values, "entities array<bigint>, terms array<bigint>", []).where(F.size("entities") > 0))
+    often = lambda column, name: protected.select(F.explode(column).alias(name)).groupBy(name).agg(F.count("*").alias(f"n_{name}")).where(F.col(f"n_{name}") >= min_docs)
+    entity, term = cut_lineage(often("entities", "entity")), cut_lineage(often("terms", "term"))
+    context = docs.sparkSession.sparkContext
+    near = context.broadcast(bit_filter(term, "term"))
+
+    def elsewhere(texts: list[bytes]) -> dict[str, pa.Array]:
+        """In how many of the texts without a value each word stands, all in the first row."""
+        own = [np.zeros(0, np.uint64)]
         for text in texts:
-            codes = np.fromiter(map(xxhash.xxh3_64_intdigest, plain_words(text)), np.uint64) ^ np.uint64(1 << 63)
-            own.append(np.unique(codes[in_filter(known.value, codes)]))
+            if not values(text.decode()):
+                codes = _codes(set(plain_words(text)))
+                own.append(codes[in_filter(near.value, codes)])
         terms, counts = np.unique(np.concatenate(own), return_counts=True)
         sums = [{"term": term, "n": n} for term, n in zip(terms.view(np.int64).tolist(), counts.tolist())]
         return {"terms": pa.array([sums] + [[]] * (len(texts) - 1), pa.list_(pa.struct([("term", pa.int64()), ("n", pa.int64())])))}
 
-    n_docs = rows.count()
-    with_term = (
-        map_texts(docs, held, "terms array<struct<term: bigint, n: bigint>>", []).select(F.explode("terms").alias("t"))
-        .groupBy("t.term").agg(F.sum("t.n").alias("n_term"))
+    without = map_texts(docs, elsewhere, "terms array<struct<term: bigint, n: bigint>>", []).select(F.inline("terms")).groupBy("term").agg(F.sum("n").alias("n"))
+    # A word tells enough if this share of its documents holds the value; the rarer the value, the smaller the share.
+    share = lambda n: F.pow(n / F.lit(float(max(n_docs, 1))), F.lit(1 - threshold))
+    n_all = F.col("n_term") + F.coalesce("n", F.lit(0))
+    term = cut_lineage(term.join(without, "term", "left").where(F.col("n_term") >= n_all * share(F.lit(min_docs)) * (1 - 1e-9)).select("term", n_all.alias("n_all")))
+    filters = context.broadcast((bit_filter(entity, "entity"), bit_filter(term, "term")))
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([_passing(batch.column(i), known) for i, known in enumerate(filters.value)], ["entities", "terms"])
+
+    pairs = (
+        protected.mapInArrow(judged, protected.schema).select(F.explode("entities").alias("entity"), "terms").select("entity", F.explode("terms").alias("term"))
+        .groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_docs)
+    )
+    enough = lambda n: F.col("n_both") >= F.col("n_all") * share(n) * (1 - 1e-9)
+    return (
+        pairs.join(term, "term").where(enough(F.col("n_both"))).join(entity, "entity")
+        .where(enough(F.col("n_entity")) & (F.col("n_entity") < n_docs)).select("term").distinct()
     )
-    with_value = near.select("row", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    information = -F.log2(F.col("n_value") / n_docs)
-    shared = F.log2(F.col("n_both") * F.lit(float(n_docs)) / F.col("n_value") / F.col("n_term"))
-    telling = pairs.join(with_term, "term").join(with_value, "value").where((information > 0) & (shared >= threshold * information)).select("value", "term")
-    terms = near.join(telling, ["value", "term"]).groupBy("row").agg(
-        F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("order"), F.lit("term").alias("kind"), "end")).alias("terms")
+
+
+def find_personal_data(docs: DataFrame, threshold: float = 0.9, min_docs: int = 3) -> DataFrame:
+    """doc_id and found, an array of kind, start and end (exclusive) in code points, for each row.
+
+    Values come first.  A word is found as a ``term`` wherever it stands, also in documents
+    without a value, if ``min_docs`` documents or more hold it together with the same value,
+    group or kind and it discloses ``threshold`` or more of that.  A null text is empty.
+    """
+    telling = cut_lineage(telling_words(docs, threshold, min_docs))
+    known = docs.sparkSession.sparkContext.broadcast(bit_filter(telling, "term"))
+
+    def scan(texts: list[bytes]) -> dict[str, pa.Array]:
+        spans, mentions = [], []
+        for text in map(bytes.decode, texts):
+            found = values(text)
+            spans.append([{"start": a, "order": k, "kind": KINDS[k], "end": b} for a, k, b in found])
+            text = blanked(text, found)
+            words = list(set(plain_words(text.encode())))
+            codes = _codes(words)
+            places = {words[i]: (int(codes[i : i + 1].view(np.int64)[0]), []) for i in np.flatnonzero(in_filter(known.value, codes)).tolist()}
+            for m in WORD.finditer(text) if places else ():
+                if own := places.get(m[0].encode().lower()):
+                    own[1].append({"start": m.start(), "end": m.end()})
+            mentions.append([{"term": term, "places": own} for term, own in places.values()])
+        return {"found": pa.array(spans, SPAN_TYPE), "mentions": pa.array(mentions, MENTION_TYPE)}
+
+    rows = cut_lineage(map_texts(docs, scan, f"found {FOUND}, mentions {MENTION}", ["doc_id"])).withColumn("row", F.monotonically_increasing_id())
+    span = lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index("term")).alias("order"), F.lit("term").alias("kind"), s["end"].alias("end"))
+    terms = (
+        rows.select("row", F.inline("mentions")).join(telling, "term")
+        .groupBy("row").agg(F.flatten(F.collect_list(F.transform("places", span))).alias("terms"))
     )
     return rows.select("row", "doc_id", "found").join(terms, "row", "left").select(
         "doc_id", F.array_sort(F.concat("found", F.coalesce("terms", F.array().cast(FOUND)))).alias("found")

@@ -45,3 +45,17 @@ def test_telling_words_are_found_in_all_documents(spark):
     clean = by_id(sanitised(documents(spark, texts)))
     assert "[email]" in clean[1]["clean_text"] and "goldsmith" not in clean[1]["clean_text"] and clean[103]["clean_text"] == ""
     assert sanitised(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_words_tell_values_that_stand_in_one_document_only(spark):
+    """The names and addresses are made up for the test."""
+    other = "common usual words " * 20
+    texts = [f"ng heads the desk {other} person{i}@clinic.example.org" for i in range(6)]
+    texts += [f"{other} later ng said so, and Ng left", *(f"the desk heads {other}" for _ in range(90))]
+    found = by_id(find_personal_data(documents(spark, texts)))
+    words = {i: [texts[i - 1][s["start"] : s["end"]] for s in r["found"] if s["kind"] == "term"] for i, r in found.items()}
+    assert all(words[i] == ["ng"] for i in range(1, 7))  # short, and far from the address
+    assert words[7] == ["ng", "Ng"]  # in a document without any address
+    assert not any(words[i] for i in range(8, 98))
+    clean = by_id(sanitised(documents(spark, texts)))
+    assert not re.search(r"\bng\b", " ".join(r["clean_text"] for r in clean.values()), re.IGNORECASE)
