@@ -35,13 +35,18 @@ class Rule:
         return [sorted({need[i : i + 3].lower() for i in range(len(need) - 2)}) for need in self.needs]
 
 
+#: A key up to its END line; if that is missing, the BEGIN line and the lines of key text that follow.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)*+)"
+)
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", ("password", "passwd", "secret", "token", "apikey", "api_key"), 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", ("AKIA",), 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", ("PRIVATE KEY-----",)),
+    Rule("private_key", PRIVATE_KEY, ("PRIVATE KEY-----", "PRIVATE KEY BLOCK-----")),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", ("eyJ",)),
-    Rule("url_login", r"://[^\s/:@]{1,64}:[^\s/:@]{1,64}@", ("://",)),
+    Rule("url_login", r"://[^\s/:@]++:[^\s/:@]++@", ("://",)),
 )
 
 
