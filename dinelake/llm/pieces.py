@@ -9,6 +9,7 @@ decodes to the exact text.
 
 from __future__ import annotations
 
+import copy
 import heapq
 import os
 import re
@@ -26,6 +27,8 @@ SPACE = "▁"
 CHUNK = re.compile(" +[^ ]*")
 #: Chunks up to this many characters are merged side by side; longer ones one at a time.
 SHORT_CHUNK = 32
+#: Words whose skipped merges are drawn together.
+WORDS_AT_ONCE = 1 << 17
 NONE = np.float32(-np.inf)
 
 
@@ -36,21 +39,27 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _step(start: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    """One number for a merge: where in the chunk it starts and the piece that it makes."""
+    return start.astype(np.uint64) << np.uint64(32) | piece.astype(np.uint64)
+
+
 class PieceCodec:
     """Encodes and decodes with the merge pieces of a SentencePiece model.
 
-    ``variants`` bounds the number of segmentations of one chunk under one seed: each place
-    in a text draws one of them, so that a frequent chunk is worked out only a few times.
+    Each place in a text draws its own skipped merges.  Where none of the merges that a chunk
+    takes without dropout is skipped, its pieces are the same as without, so they are worked
+    out once for all these places.
     """
 
-    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 8):
+    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         lib = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = lib.get_piece_size()
         names = [lib.id_to_piece(i) for i in range(size)]
         ids = {p: i for i, p in enumerate(names) if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i) or lib.is_unused(i))}
         if any(SPACE in p.lstrip(SPACE) for p in ids):
             raise ValueError("the model has pieces that go on after a space within them")
-        self.seed, self.variants = seed, variants if dropout else 1
+        self.seed = seed
         self.limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.text = [p.replace(SPACE, " ").encode() if p in ids else b"" for p in names]
@@ -68,6 +77,9 @@ class PieceCodec:
         pairs = pairs[pairs[:, 0].argsort()]
         self.size, self.pairs, self.merged = size, pairs[:, 0].copy(), pairs[:, 1].astype(np.int32)
         self.scores = np.array([lib.get_score(i) for i in range(size)], np.float32)
+        #: The same codec without dropout.
+        self.whole = copy.copy(self)
+        self.whole.limit = np.uint64(0)
 
     def candidates(self, left: np.ndarray, right: np.ndarray, start: np.ndarray, key: np.ndarray) -> np.ndarray:
         """Scores of merging ``left`` with ``right``; no score if there is no such piece or it is skipped.
@@ -80,16 +92,19 @@ class PieceCodec:
         piece = self.merged[place]
         score = np.where((self.pairs[place] == pair) & (left >= 0) & (right >= 0), self.scores[piece], NONE)
         if self.limit:
-            draw = _mixed(key ^ (start.astype(np.uint64) << np.uint64(32) | piece.astype(np.uint64)))
-            score[draw < self.limit] = NONE
+            score[self.skipped(key, _step(start, piece))] = NONE
         return score
 
+    def skipped(self, key: np.ndarray, step: np.ndarray) -> np.ndarray:
+        return _mixed(key ^ step) < self.limit
+
     def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.merged[np.searchsorted(self.pairs, left.astype(np.int64) * self.size + right)]
 
-    def side_by_side(self, pieces: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
-        """The pieces of chunks of equal length, one merge of each chunk at a time."""
+    def side_by_side(self, pieces: np.ndarray, keys: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The pieces of chunks of equal length, one merge of each chunk at a time, and these merges."""
         done: list[np.ndarray] = [pieces[0]] * len(pieces)
+        steps, taken = np.zeros(pieces.shape, np.uint64), np.zeros(len(pieces), np.int64)
         rows = np.arange(len(pieces))
         starts = np.broadcast_to(np.arange(pieces.shape[1], dtype=np.int32), pieces.shape)
         scores = self.candidates(pieces[:, :-1], pieces[:, 1:], starts[:, :-1], keys[:, None])
@@ -100,10 +115,12 @@ class PieceCodec:
                 done[rows[i]] = pieces[i]
             go = best != NONE
             if not go.any():
-                return done
+                return done, [own[:n] for own, n in zip(steps, taken.tolist())]
             rows, at, pieces, starts, scores, keys = rows[go], at[go], pieces[go], starts[go], scores[go], keys[go]
             each = np.arange(len(rows))
             pieces[each, at] = self.merge(pieces[each, at], pieces[each, at + 1])
+            steps[rows, taken[rows]] = _step(starts[each, at], pieces[each, at])
+            taken[rows] += 1
             rest = np.arange(pieces.shape[1] - 1)
             without = rest + (rest > at[:, None])
             pieces, starts = np.take_along_axis(pieces, without, 1), np.take_along_axis(starts, without, 1)
@@ -113,8 +130,11 @@ class PieceCodec:
                 to = at[new] + shift
                 scores[new, to] = self.candidates(pieces[new, to], pieces[new, to + 1], starts[new, to], keys[new])
 
-    def one_by_one(self, chunk: str, key: np.uint64) -> np.ndarray:
-        """The pieces of one chunk of any length and any characters, by a queue of candidates."""
+    def one_by_one(self, chunk: str, key: np.uint64, steps: list[np.uint64] | None = None) -> np.ndarray:
+        """The pieces of one chunk of any length and any characters, by a queue of candidates.
+
+        The merges are added to ``steps``.
+        """
         pieces, starts = [], []
         for i, c in enumerate(chunk):
             own = [int(self.character[ord(c)])]
@@ -132,6 +152,8 @@ class PieceCodec:
             if not alive[i] or j >= len(pieces) or (pieces[i], pieces[j]) != (left, right):
                 continue
             pieces[i] = self.merge(pieces[i : i + 1], pieces[j : j + 1])[0]
+            if steps is not None:
+                steps.append(_step(starts[i], pieces[i]))
             alive[j], after[i] = False, after[j]
             if after[i] < len(pieces):
                 before[after[i]] = i
@@ -142,25 +164,46 @@ class PieceCodec:
                         heapq.heappush(agenda, (-float(score), int(a), int(pieces[a]), int(pieces[b])))
         return pieces[alive]
 
-    def chunks(self, chunks: list[str], keys: np.ndarray) -> list[np.ndarray]:
-        """The pieces of distinct chunks."""
+    def chunks(self, chunks: list[str], keys: np.ndarray, steps: list[np.ndarray] | None = None) -> list[np.ndarray]:
+        """The pieces of each chunk; ``steps`` gets the merges of each."""
+        if not chunks:
+            return []
         lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
         ends = np.cumsum(lengths)
         characters = self.character[np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32)]
         plain = (lengths <= SHORT_CHUNK) & (np.minimum.reduceat(characters, ends - lengths) >= 0)
         done: list[np.ndarray] = [characters[:0]] * len(chunks)
+        merges = [np.zeros(0, np.uint64)] * len(chunks)
         for length in np.unique(lengths[plain]):
             some = np.flatnonzero(plain & (lengths == length))
-            for i, pieces in zip(some.tolist(), self.side_by_side(characters[(ends[some] - length)[:, None] + np.arange(length)], keys[some])):
-                done[i] = pieces
+            for i, pieces, own in zip(some.tolist(), *self.side_by_side(characters[(ends[some] - length)[:, None] + np.arange(length)], keys[some])):
+                done[i], merges[i] = pieces, own
         for i in np.flatnonzero(~plain).tolist():
-            done[i] = self.one_by_one(chunks[i], keys[i])
+            own = []
+            done[i] = self.one_by_one(chunks[i], keys[i], own)
+            merges[i] = np.array(own, np.uint64)
+        if steps is not None:
+            steps += merges
         return done
 
+    def with_skips(self, which: np.ndarray, keys: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
+        """The words that skip a merge of their chunk; ``which`` names the chunk of each word."""
+        sizes = np.fromiter(map(len, steps), np.int64, len(steps))
+        offsets, flat = np.cumsum(sizes) - sizes, np.concatenate(steps)
+        found = []
+        for first in range(0, len(which), WORDS_AT_ONCE):
+            own = which[first : first + WORDS_AT_ONCE]
+            n = sizes[own]
+            word = np.repeat(np.arange(first, first + len(own)), n)
+            step = flat[np.arange(len(word)) + np.repeat(offsets[own] - (np.cumsum(n) - n), n)]
+            found.append(np.unique(word[self.skipped(keys[word], step)]))
+        return np.concatenate(found)
+
     def encode(self, texts: Iterable[str], names: Iterable[object]) -> tuple[np.ndarray, np.ndarray]:
         """All pieces of the texts in one array, and where each text's pieces end.
 
-        ``names`` (such as a doc_id for each text) and the seed choose among the variants.
+        ``names`` (such as a doc_id for each text), the place in the text and the seed choose
+        the merges that are skipped.
         """
         words, counts = [], []
         for text in texts:
@@ -171,17 +214,16 @@ class PieceCodec:
         if not words:
             return np.zeros(0, np.int32), ends
         chunks = list(dict.fromkeys(words))
-        used = np.fromiter(map(dict(zip(chunks, range(len(chunks)))).__getitem__, words), np.int64, len(words)) * self.variants
-        if self.variants > 1:
+        which = np.fromiter(map(dict(zip(chunks, range(len(chunks)))).__getitem__, words), np.int64, len(words))
+        steps: list[np.ndarray] = []
+        done = self.whole.chunks(chunks, np.zeros(len(chunks), np.uint64), steps)
+        if self.limit:
             keys = np.fromiter((xxhash.xxh3_64_intdigest(str(name).encode(), seed=self.seed) for name in names), np.uint64, len(counts))
             place = np.arange(len(words), dtype=np.uint64) - np.repeat(ends - counts, counts).astype(np.uint64)
-            used += (_mixed(np.repeat(keys, counts) + place) % np.uint64(self.variants)).astype(np.int64)
-        seen = np.zeros(len(chunks) * self.variants, bool)
-        seen[used] = True
-        distinct, which = np.flatnonzero(seen), (np.cumsum(seen) - 1)[used]
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(c.encode(), seed=self.seed) for c in chunks), np.uint64, len(chunks))
-        own = distinct // self.variants
-        done = self.chunks([chunks[i] for i in own.tolist()], _mixed(hashes[own] + (distinct % self.variants).astype(np.uint64)))
+            keys = _mixed(np.repeat(keys, counts) + place)
+            other = self.with_skips(which, keys, steps)
+            which[other] = len(done) + np.arange(len(other))
+            done += self.chunks([words[i] for i in other.tolist()], keys[other])
         lengths = np.fromiter(map(len, done), np.int64, len(done))
         offsets, flat = np.cumsum(lengths) - lengths, np.concatenate(done)
         sizes = lengths[which]

@@ -49,6 +49,24 @@ def test_both_ways_of_merging_agree():
     assert [p.tolist() for p in c.chunks(chunks, keys)] == [c.one_by_one(chunk, key).tolist() for chunk, key in zip(chunks, keys)]
 
 
+def test_each_place_draws_its_own_skipped_merges():
+    c, word, n = codec(dropout=0.1, seed=1), " unbelievable", 3000
+    pieces, _ = c.encode([(word * n)[1:]], ["a"])
+    found = []
+    for piece in pieces.tolist():
+        if c.text[piece].startswith(b" "):
+            found.append(())
+        found[-1] += (piece,)
+    assert len(found) == n and len(set(found)) > 50
+    keys = np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    steps = []
+    whole = c.whole.chunks([word], keys[:1], steps)[0].tolist()
+    skips = set(c.with_skips(np.zeros(n, np.int64), keys, steps).tolist())
+    direct = c.chunks([word] * n, keys)
+    assert all(direct[i].tolist() == whole for i in range(n) if i not in skips)
+    assert abs(len(skips) / n - (1 - 0.9 ** len(steps[0]))) < 0.05
+
+
 def test_documents(spark):
     docs = documents(spark, [None, *TEXTS, "word " * 40_000])
     rows = by_id(encode_documents(docs, MODEL))
