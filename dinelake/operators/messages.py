@@ -2,7 +2,8 @@
 
 All rules are column expressions (substring tests, regular expressions and
 higher-order array functions), so a table of messages is answered in one pass
-inside the JVM.  None of them calls a language model.
+inside the JVM.  None of them calls a language model; ``route_by_reply`` reads what one
+has replied.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinelake import rules
+from dinelake.functions import replies as J
 from dinelake.functions.ranking import attach_scalar, row_number_within
 
 RECOMMENDATION, ANALYSIS, PROFILE, COMPLEX, CHAT = "recommendation", "analysis", "profile", "complex", "chat"
+INTENTS = (RECOMMENDATION, ANALYSIS, PROFILE, COMPLEX, CHAT)
 
 
 def user_turns(turns: DataFrame) -> DataFrame:
@@ -53,6 +56,29 @@ def classify_intent(messages: DataFrame, **words: Sequence[str]) -> DataFrame:
     return messages.select("thread_id", "turn", intent.alias("intent"), route.alias("route"))
 
 
+def route_by_reply(messages: DataFrame, replies: DataFrame, intents: Sequence[str] = INTENTS) -> DataFrame:
+    """Intent and route of each message from a model's ``reply``, else from the keyword rules.
+
+    A reply counts if it holds a JSON object with ``intent``, one of ``intents``, and ``agents``,
+    a list of texts, in a code fence or amid prose or alone.  Either key may be missing or null:
+    then the intent is chat, or the route is empty.  ``decided_by`` tells what was followed:
+    ``reply`` or ``keywords``.
+    """
+    answer = J.json_object(F.col("reply"), "intent", "agents")
+    read = replies.select(
+        "thread_id", "turn", F.coalesce(F.try_variant_get(answer, "$.intent", "string"), F.lit(CHAT)).alias("told"),
+        F.coalesce(F.try_variant_get(answer, "$.agents", "array<string>"), F.array().cast("array<string>")).alias("agents"),
+        F.coalesce(J.kind_of(answer, "intent"), F.lit("STRING")).alias("intent_kind"),
+        F.coalesce(J.kind_of(answer, "agents"), F.lit("ARRAY<STRING>")).alias("agents_kind"), answer.isNotNull().alias("found"))
+    usable = read.where(F.col("found") & F.col("told").isin(*intents) & (F.col("intent_kind") == "STRING")
+                        & F.col("agents_kind").isin("ARRAY<STRING>", "ARRAY<VOID>")).dropDuplicates(["thread_id", "turn"])
+    intent, route = route_text(F.col("text"))
+    by_reply = F.col("told").isNotNull()
+    return messages.join(usable, ["thread_id", "turn"], "left").select(
+        "thread_id", "turn", F.coalesce("told", intent).alias("intent"), F.when(by_reply, F.col("agents")).otherwise(route).alias("route"),
+        F.when(by_reply, F.lit("reply")).otherwise(F.lit("keywords")).alias("decided_by"))
+
+
 def request_types(rule_lists: DataFrame) -> DataFrame:
     """One row holding every request type as ``(rule_order, rule_key, keywords)``, lowercased and distinct."""
     types = rule_lists.where(F.col("rule_set") == "request_type").select(

@@ -23,6 +23,11 @@ def classify_intent(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.classify_intent(_messages(spark, source_dir))
 
 
+def classify_intent_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Routing of every user message by the stored replies of a routing model, else by keywords."""
+    return M.route_by_reply(_messages(spark, source_dir), read_source(spark, source_dir, "intent_replies"))
+
+
 def score_request_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Request type of every user message by keyword hits per type."""
     return M.score_request_type(_messages(spark, source_dir), read_source(spark, source_dir, "rule_lists"))

@@ -15,22 +15,27 @@ def _paths(spark: SparkSession, source_dir: str, name: str, warehouse: str | Non
     return wh.path(STREAMS, name), wh.path(STREAMS, f"{name}_checkpoint")
 
 
+def _arriving(source_dir: str, name: str) -> str:
+    """A pattern that only the table matches: streams read folders, but not a single file by its own path."""
+    return f"{source_dir}/{name}.parque[t]"
+
+
 def stream_behavior_ingest(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Ingest the arriving behaviour log into the date-partitioned fact; return the fact."""
     out, ckpt = _paths(spark, source_dir, "fact_behavior", warehouse)
-    S.ingest_behavior(spark, f"{source_dir}/behavior_raw.parquet", out, ckpt)
+    S.ingest_behavior(spark, _arriving(source_dir, "behavior_raw"), out, ckpt)
     return S.read_fact(spark, out)
 
 
 def stream_merchant_counters(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Running per-merchant counters over the arriving behaviour log; return the result table."""
     out, ckpt = _paths(spark, source_dir, "merchant_counters", warehouse)
-    S.count_merchants(spark, f"{source_dir}/behavior_raw.parquet", out, ckpt)
+    S.count_merchants(spark, _arriving(source_dir, "behavior_raw"), out, ckpt)
     return S.read_counters(spark, out)
 
 
 def stream_chat_routing(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Route arriving chat messages once each; return the routed table."""
     out, ckpt = _paths(spark, source_dir, "chat_routing", warehouse)
-    S.route_chat(spark, f"{source_dir}/chat_turns.parquet", out, ckpt)
+    S.route_chat(spark, _arriving(source_dir, "chat_turns"), out, ckpt)
     return S.read_routed(spark, out)

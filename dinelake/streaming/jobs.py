@@ -15,6 +15,8 @@ so a stopped job restarted on the same checkpoint neither loses nor repeats rows
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,8 +108,10 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
 
 
 def read_counters(spark: SparkSession, result_path: str) -> DataFrame:
-    batches = spark.read.schema(f"{COUNTERS_SCHEMA}, batch bigint").parquet(result_path)
-    return batches.where(F.col("batch") == batches.agg(F.max("batch")).scalar()).drop("batch")
+    """The totals of the newest batch, found by its folder's name."""
+    files = spark.read.schema(COUNTERS_SCHEMA).parquet(result_path).inputFiles()
+    newest = max(int(re.search(r"/batch=(\d+)/", file)[1]) for file in files)
+    return spark.read.schema(COUNTERS_SCHEMA).parquet(f"{result_path}/batch={newest}")
 
 
 def read_routed(spark: SparkSession, routed_path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dinelake.operators import detail as D
 from dinelake.operators import messages as M
+from dinelake.plans import streams
 from dinelake.streaming import jobs as S
 
 
@@ -79,3 +80,17 @@ def test_chat_routing_routes_each_message_once(spark, data_dir, out):
     routed = S.read_routed(spark, f"{out}/routed")
     assert routed.groupBy("thread_id", "turn").count().where("count > 1").count() == 0
     _same(routed, batch)
+
+
+@pytest.mark.parametrize("folders", [False, True])
+def test_jobs_read_tables_stored_as_a_file_or_as_a_folder(spark, data_dir, out, folders):
+    source = tempfile.mkdtemp(prefix="run-src-", dir="/tmp")
+    for name in ("behavior_raw", "chat_turns"):
+        table = pq.read_table(f"{data_dir}/sf0.001/{name}.parquet")
+        if folders:
+            os.mkdir(f"{source}/{name}.parquet")
+        pq.write_table(table, f"{source}/{name}.parquet" + "/part-0.parquet" * folders)
+    fact = D.fact_behavior(spark.read.parquet(f"{source}/behavior_raw.parquet"))
+    _same(streams.stream_behavior_ingest(spark, source, out), fact)
+    assert streams.stream_merchant_counters(spark, source, out).agg(F.sum("events")).first()[0] == fact.count() > 0
+    _same(streams.stream_chat_routing(spark, source, out), M.classify_intent(M.user_turns(spark.read.parquet(f"{source}/chat_turns.parquet"))))
