@@ -28,11 +28,11 @@ def all_pairs(cells, k):
     return near
 
 
-@pytest.mark.parametrize("busy", [0, 5, 1000])
-def test_nearest_is_exact_wherever_busy_begins(spark, cells, busy):
+@pytest.mark.parametrize("busy, tries, heads", [(0, 1, 1), (5, 4, 16), (1000, 50, 1000)])
+def test_nearest_is_exact_whatever_is_scored_first(spark, cells, busy, tries, heads):
     table = spark.createDataFrame([(a, f, w) for (a, f), w in cells.items()], "a bigint, feature string, weight double")
     found = {}
-    for r in nearest(table, table.select("a").distinct(), 5, busy=busy).collect():
+    for r in nearest(table, table.select("a").distinct(), 5, busy=busy, tries=tries, heads=heads).collect():
         found.setdefault(r.a, []).append((round(r.similarity, 9), r.b))
     expected = all_pairs(cells, 5)
     assert {a: [(b, s) for s, b in sorted(v, reverse=True)] for a, v in found.items()} == {a: v for a, v in expected.items() if v}
