@@ -14,6 +14,8 @@ import heapq
 import os
 import re
 from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,26 @@ def _step(start: np.ndarray, piece: np.ndarray) -> np.ndarray:
     return start.astype(np.uint64) << np.uint64(32) | piece.astype(np.uint64)
 
 
+@dataclass
+class Lists:
+    """Many short lists of numbers, one after another in ``flat``."""
+
+    flat: np.ndarray
+    sizes: np.ndarray
+
+    @staticmethod
+    def joined(parts: list[Lists]) -> Lists:
+        return Lists(np.concatenate([p.flat for p in parts]), np.concatenate([p.sizes for p in parts]))
+
+    def each(self) -> list[np.ndarray]:
+        return np.split(self.flat, np.cumsum(self.sizes)[:-1])
+
+    def take(self, which: np.ndarray) -> Lists:
+        sizes = self.sizes[which]
+        starts = (np.cumsum(self.sizes) - self.sizes)[which]
+        return Lists(self.flat[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())], sizes)
+
+
 class PieceCodec:
     """Encodes and decodes with the merge pieces of a SentencePiece model.
 
@@ -81,8 +103,8 @@ class PieceCodec:
         self.whole = copy.copy(self)
         self.whole.limit = np.uint64(0)
 
-    def candidates(self, left: np.ndarray, right: np.ndarray, start: np.ndarray, key: np.ndarray) -> np.ndarray:
-        """Scores of merging ``left`` with ``right``; no score if there is no such piece or it is skipped.
+    def candidates(self, left: np.ndarray, right: np.ndarray, start: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of merging ``left`` with ``right``, and the pieces; no score if there is none or it is skipped.
 
         ``start`` (the place of the left piece in its chunk) and ``key`` decide with the piece
         whether it is skipped.
@@ -93,7 +115,7 @@ class PieceCodec:
         score = np.where((self.pairs[place] == pair) & (left >= 0) & (right >= 0), self.scores[piece], NONE)
         if self.limit:
             score[self.skipped(key, _step(start, piece))] = NONE
-        return score
+        return score, piece
 
     def skipped(self, key: np.ndarray, step: np.ndarray) -> np.ndarray:
         return _mixed(key ^ step) < self.limit
@@ -101,34 +123,33 @@ class PieceCodec:
     def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.merged[np.searchsorted(self.pairs, left.astype(np.int64) * self.size + right)]
 
-    def side_by_side(self, pieces: np.ndarray, keys: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """The pieces of chunks of equal length, one merge of each chunk at a time, and these merges."""
-        done: list[np.ndarray] = [pieces[0]] * len(pieces)
-        steps, taken = np.zeros(pieces.shape, np.uint64), np.zeros(len(pieces), np.int64)
-        rows = np.arange(len(pieces))
-        starts = np.broadcast_to(np.arange(pieces.shape[1], dtype=np.int32), pieces.shape)
-        scores = self.candidates(pieces[:, :-1], pieces[:, 1:], starts[:, :-1], keys[:, None])
+    def side_by_side(self, pieces: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of chunks of equal length, one merge of each chunk at a time, and these merges.
+
+        A piece stands where it starts; all other places hold -1, and 0 where there is no merge.
+        """
+        n, length = pieces.shape
+        pieces = np.concatenate([pieces, np.full((n, 1), -1, np.int32)], axis=1)
+        after, before = (np.tile(np.arange(length + 1, dtype=np.int32) + by, (n, 1)) for by in (1, -1))
+        scores, made = self.candidates(pieces[:, :-1], pieces[:, 1:], np.arange(length), keys[:, None])
+        steps, rows, turn = np.zeros((n, length), np.uint64), np.arange(n), 0
         while True:
-            at = scores.argmax(axis=1) if scores.shape[1] else np.zeros(len(rows), np.int64)
-            best = scores[np.arange(len(rows)), at] if scores.shape[1] else np.full(len(rows), NONE)
-            for i in np.flatnonzero(best == NONE).tolist():
-                done[rows[i]] = pieces[i]
-            go = best != NONE
-            if not go.any():
-                return done, [own[:n] for own, n in zip(steps, taken.tolist())]
-            rows, at, pieces, starts, scores, keys = rows[go], at[go], pieces[go], starts[go], scores[go], keys[go]
-            each = np.arange(len(rows))
-            pieces[each, at] = self.merge(pieces[each, at], pieces[each, at + 1])
-            steps[rows, taken[rows]] = _step(starts[each, at], pieces[each, at])
-            taken[rows] += 1
-            rest = np.arange(pieces.shape[1] - 1)
-            without = rest + (rest > at[:, None])
-            pieces, starts = np.take_along_axis(pieces, without, 1), np.take_along_axis(starts, without, 1)
-            scores = np.take_along_axis(scores, rest[:-1] + (rest[:-1] >= at[:, None]), 1)
-            for shift in (-1, 0):
-                new = np.flatnonzero((at + shift >= 0) & (at + shift < scores.shape[1]))
-                to = at[new] + shift
-                scores[new, to] = self.candidates(pieces[new, to], pieces[new, to + 1], starts[new, to], keys[new])
+            at = scores[rows].argmax(axis=1)
+            go = scores[rows, at] != NONE
+            rows, at = rows[go], at[go]
+            if not len(rows):
+                return pieces[:, :-1], steps
+            merged, gone = made[rows, at], after[rows, at]
+            steps[rows, turn] = _step(at, merged)
+            turn += 1
+            right = after[rows, gone]
+            pieces[rows, at], pieces[rows, gone], scores[rows, gone] = merged, -1, NONE
+            after[rows, at], before[rows, right] = right, at
+            scores[rows, at], made[rows, at] = self.candidates(merged, pieces[rows, right], at, keys[rows])
+            left = before[rows, at]
+            has = left >= 0
+            own, left = rows[has], left[has]
+            scores[own, left], made[own, left] = self.candidates(pieces[own, left], merged[has], left, keys[own])
 
     def one_by_one(self, chunk: str, key: np.uint64, steps: list[np.uint64] | None = None) -> np.ndarray:
         """The pieces of one chunk of any length and any characters, by a queue of candidates.
@@ -143,7 +164,7 @@ class PieceCodec:
             starts += [i] * len(own)
         pieces, starts = np.array(pieces, np.int32), np.array(starts, np.int32)
         after, before, alive = np.arange(1, len(pieces) + 1), np.arange(-1, len(pieces) - 1), np.ones(len(pieces), bool)
-        first = self.candidates(pieces[:-1], pieces[1:], starts[:-1], np.broadcast_to(key, len(pieces) - 1))
+        first, _ = self.candidates(pieces[:-1], pieces[1:], starts[:-1], np.broadcast_to(key, len(pieces) - 1))
         agenda = [(-float(first[i]), int(i), int(pieces[i]), int(pieces[i + 1])) for i in np.flatnonzero(first != NONE)]
         heapq.heapify(agenda)
         while agenda:
@@ -159,44 +180,40 @@ class PieceCodec:
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
                 if a >= 0 and b < len(pieces):
-                    score = self.candidates(pieces[a : a + 1], pieces[b : b + 1], starts[a : a + 1], np.array([key]))[0]
+                    score = self.candidates(pieces[a : a + 1], pieces[b : b + 1], starts[a : a + 1], np.array([key]))[0][0]
                     if score != NONE:
                         heapq.heappush(agenda, (-float(score), int(a), int(pieces[a]), int(pieces[b])))
         return pieces[alive]
 
-    def chunks(self, chunks: list[str], keys: np.ndarray, steps: list[np.ndarray] | None = None) -> list[np.ndarray]:
-        """The pieces of each chunk; ``steps`` gets the merges of each."""
-        if not chunks:
-            return []
+    def chunks(self, chunks: list[str], keys: np.ndarray) -> tuple[Lists, Lists]:
+        """The pieces of each chunk, and its merges."""
         lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
         ends = np.cumsum(lengths)
         characters = self.character[np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32)]
         plain = (lengths <= SHORT_CHUNK) & (np.minimum.reduceat(characters, ends - lengths) >= 0)
-        done: list[np.ndarray] = [characters[:0]] * len(chunks)
-        merges = [np.zeros(0, np.uint64)] * len(chunks)
+        order, pieces, steps = [], [], []
         for length in np.unique(lengths[plain]):
             some = np.flatnonzero(plain & (lengths == length))
-            for i, pieces, own in zip(some.tolist(), *self.side_by_side(characters[(ends[some] - length)[:, None] + np.arange(length)], keys[some])):
-                done[i], merges[i] = pieces, own
+            own, merges = self.side_by_side(characters[(ends[some] - length)[:, None] + np.arange(length)], keys[some])
+            order.append(some)
+            pieces.append(Lists(own[own >= 0], (own >= 0).sum(axis=1)))
+            steps.append(Lists(merges[merges > 0], (merges > 0).sum(axis=1)))
         for i in np.flatnonzero(~plain).tolist():
-            own = []
-            done[i] = self.one_by_one(chunks[i], keys[i], own)
-            merges[i] = np.array(own, np.uint64)
-        if steps is not None:
-            steps += merges
-        return done
-
-    def with_skips(self, which: np.ndarray, keys: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
+            merges: list[np.uint64] = []
+            own = self.one_by_one(chunks[i], keys[i], merges)
+            order.append(np.array([i]))
+            pieces.append(Lists(own, np.array([len(own)])))
+            steps.append(Lists(np.array(merges, np.uint64), np.array([len(merges)])))
+        back = np.argsort(np.concatenate(order))
+        return Lists.joined(pieces).take(back), Lists.joined(steps).take(back)
+
+    def with_skips(self, which: np.ndarray, keys: np.ndarray, steps: Lists) -> np.ndarray:
         """The words that skip a merge of their chunk; ``which`` names the chunk of each word."""
-        sizes = np.fromiter(map(len, steps), np.int64, len(steps))
-        offsets, flat = np.cumsum(sizes) - sizes, np.concatenate(steps)
         found = []
         for first in range(0, len(which), WORDS_AT_ONCE):
-            own = which[first : first + WORDS_AT_ONCE]
-            n = sizes[own]
-            word = np.repeat(np.arange(first, first + len(own)), n)
-            step = flat[np.arange(len(word)) + np.repeat(offsets[own] - (np.cumsum(n) - n), n)]
-            found.append(np.unique(word[self.skipped(keys[word], step)]))
+            own = steps.take(which[first : first + WORDS_AT_ONCE])
+            word = np.repeat(np.arange(first, first + len(own.sizes)), own.sizes)
+            found.append(np.unique(word[self.skipped(keys[word], own.flat)]))
         return np.concatenate(found)
 
     def encode(self, texts: Iterable[str], names: Iterable[object]) -> tuple[np.ndarray, np.ndarray]:
@@ -215,27 +232,29 @@ class PieceCodec:
             return np.zeros(0, np.int32), ends
         chunks = list(dict.fromkeys(words))
         which = np.fromiter(map(dict(zip(chunks, range(len(chunks)))).__getitem__, words), np.int64, len(words))
-        steps: list[np.ndarray] = []
-        done = self.whole.chunks(chunks, np.zeros(len(chunks), np.uint64), steps)
+        done, steps = self.whole.chunks(chunks, np.zeros(len(chunks), np.uint64))
         if self.limit:
             keys = np.fromiter((xxhash.xxh3_64_intdigest(str(name).encode(), seed=self.seed) for name in names), np.uint64, len(counts))
             place = np.arange(len(words), dtype=np.uint64) - np.repeat(ends - counts, counts).astype(np.uint64)
             keys = _mixed(np.repeat(keys, counts) + place)
             other = self.with_skips(which, keys, steps)
-            which[other] = len(done) + np.arange(len(other))
-            done += self.chunks([words[i] for i in other.tolist()], keys[other])
-        lengths = np.fromiter(map(len, done), np.int64, len(done))
-        offsets, flat = np.cumsum(lengths) - lengths, np.concatenate(done)
-        sizes = lengths[which]
-        total = np.cumsum(sizes)
-        pieces = flat[np.repeat(offsets[which] - (total - sizes), sizes) + np.arange(total[-1])]
-        return pieces, np.concatenate([[0], total])[ends]
+            if len(other):
+                which[other] = len(chunks) + np.arange(len(other))
+                done = Lists.joined([done, self.chunks([words[i] for i in other.tolist()], keys[other])[0]])
+        out = done.take(which)
+        return out.flat, np.concatenate([[0], np.cumsum(out.sizes)])[ends]
 
     def decode(self, pieces: Iterable[int]) -> bytes:
         """The UTF-8 text of the pieces, without the space that encoding puts in front."""
         return b"".join(map(self.text.__getitem__, pieces))[1:]
 
 
+@lru_cache(maxsize=1)
+def kept_codec(model: bytes, dropout: float, seed: int) -> PieceCodec:
+    """A codec that the worker keeps for its next tasks."""
+    return PieceCodec(model, dropout, seed)
+
+
 def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 1) -> DataFrame:
     """document (the input row), doc_id, pieces (array of piece ids), n_pieces and lossless.
 
@@ -244,15 +263,13 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, see
     """
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-    codecs: dict[int, PieceCodec] = {}
 
     def work(texts: list[bytes]) -> dict[str, pa.Array]:
-        if not codecs:
-            codecs[0] = PieceCodec(model.value, dropout, seed)
+        codec = kept_codec(model.value, dropout, seed)
         names = [xxhash.xxh3_64_intdigest(text) for text in texts]
-        pieces, ends = codecs[0].encode([text.decode() for text in texts], names)
+        pieces, ends = codec.encode([text.decode() for text in texts], names)
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        exact = [codecs[0].decode(pieces[a:b].tolist()) == text for text, a, b in zip(texts, starts, ends)]
+        exact = [codec.decode(pieces[a:b].tolist()) == text for text, a, b in zip(texts, starts, ends)]
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([starts[:1], ends]), pa.int32()), pa.array(pieces, pa.int32()))
         return {"pieces": lists, "n_pieces": pa.array(ends - starts, pa.int64()), "lossless": pa.array(exact)}
 

@@ -46,7 +46,7 @@ def test_both_ways_of_merging_agree():
     c = codec(dropout=0.2, seed=3)
     chunks = [" " + "".join(rng.choice("etaoinshr") for _ in range(rng.randint(1, 25))) for _ in range(300)]
     keys = np.arange(300, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    assert [p.tolist() for p in c.chunks(chunks, keys)] == [c.one_by_one(chunk, key).tolist() for chunk, key in zip(chunks, keys)]
+    assert [p.tolist() for p in c.chunks(chunks, keys)[0].each()] == [c.one_by_one(chunk, key).tolist() for chunk, key in zip(chunks, keys)]
 
 
 def test_each_place_draws_its_own_skipped_merges():
@@ -59,12 +59,11 @@ def test_each_place_draws_its_own_skipped_merges():
         found[-1] += (piece,)
     assert len(found) == n and len(set(found)) > 50
     keys = np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    steps = []
-    whole = c.whole.chunks([word], keys[:1], steps)[0].tolist()
+    whole, steps = c.whole.chunks([word], keys[:1])
     skips = set(c.with_skips(np.zeros(n, np.int64), keys, steps).tolist())
-    direct = c.chunks([word] * n, keys)
-    assert all(direct[i].tolist() == whole for i in range(n) if i not in skips)
-    assert abs(len(skips) / n - (1 - 0.9 ** len(steps[0]))) < 0.05
+    direct = c.chunks([word] * n, keys)[0].each()
+    assert all(direct[i].tolist() == whole.flat.tolist() for i in range(n) if i not in skips)
+    assert abs(len(skips) / n - (1 - 0.9 ** steps.sizes[0])) < 0.05
 
 
 def test_documents(spark):
