@@ -85,6 +85,28 @@ def eval_summary(scored: DataFrame) -> DataFrame:
         F.when(has, round_half_up(F.col("p95_value").cast("decimal(38,10)"), 1)).alias("p95_latency_ms"))
 
 
+def latency_sketches(scored: DataFrame, size: int = 1000) -> DataFrame:
+    """Per category the number of results and a sketch of their latencies.
+
+    Sketches of any results combine (``latency_percentiles``) without sorting them again.
+    With 1,000 kept values a percentile is off by well under one percent of the places.
+    """
+    return scored.groupBy("category").agg(
+        F.count(F.lit(1)).alias("results"), F.kll_sketch_agg_double("latency_ms", F.lit(size)).alias("latencies"))
+
+
+def latency_percentiles(sketches: DataFrame) -> DataFrame:
+    """Median and 95th percentile latency per category, and of all results in a row without category.
+
+    ``sketches`` may hold several rows for a category, such as those of several runs.
+    """
+    merged = [F.sum("results").alias("results"), F.kll_merge_agg_double("latencies").alias("latencies")]
+    every = sketches.agg(*merged).select(F.lit(None).cast("string").alias("category"), "results", "latencies")
+    at = lambda share: F.when(F.col("results") > 0, F.kll_sketch_get_quantile_double("latencies", F.lit(share)))
+    return sketches.groupBy("category").agg(*merged).unionByName(every).select(
+        "category", F.coalesce("results", F.lit(0)).cast("long").alias("results"), at(0.5).alias("p50_latency_ms"), at(0.95).alias("p95_latency_ms"))
+
+
 def eval_by_category(scored: DataFrame) -> DataFrame:
     """Total, passed, accuracy and PASS / FAIL / PARTIAL per category."""
     agg = scored.groupBy("category").agg(F.count(F.lit(1)).alias("total"),

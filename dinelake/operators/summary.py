@@ -46,13 +46,14 @@ def event_totals(fact: DataFrame, key: str | list[str], with_rating: bool = Fals
 TOTAL_COLUMNS = ["orders", "amount", "views", "collections", "reviews", "rating_sum"]
 
 
-def pair_totals(fact: DataFrame) -> DataFrame:
-    """Event totals per (user, merchant): the one pass over the fact the other summaries roll up from."""
-    return event_totals(fact, ["user_id", "merchant_id"], with_rating=True)
+def day_totals(fact: DataFrame) -> DataFrame:
+    """Event totals per user, merchant and event date: the one pass over the fact the other summaries
+    roll up from, and what is replaced when a day changes."""
+    return event_totals(fact, ["user_id", "merchant_id", "dt"], with_rating=True)
 
 
 def rollup_totals(pairs: DataFrame, key: str) -> DataFrame:
-    """Per-key totals summed from per-(user, merchant) totals (decimal sums, so exact in any order)."""
+    """Per-key totals summed from finer ones (decimal sums, so exact in any order)."""
     return pairs.groupBy(key).agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
 
 
@@ -77,7 +78,7 @@ def merchant_stats(merchants: DataFrame, fact: DataFrame | None, dt: str,
                    pairs: DataFrame | None = None) -> DataFrame:
     """One row per merchant id: column-wise maximum of its dimension rows plus event totals.
 
-    With ``pairs`` (``pair_totals`` of the fact) the totals are rolled up from them
+    With ``pairs`` (``day_totals`` of the fact) the totals are rolled up from them
     instead of scanning the fact again.
     """
     attrs = ["merchant_name", "area", "avg_price", "score", "main_scene", "price_level", "score_level"]

@@ -28,6 +28,13 @@ def eval_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.eval_by_category(_scored(spark, source_dir))
 
 
+def latency_percentiles(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store a latency sketch per category and read the percentiles from the stored sketches."""
+    wh = Warehouse.for_source(spark, source_dir, warehouse)
+    sketches = E.latency_sketches(_scored(spark, source_dir))
+    return E.latency_percentiles(wh.read_version(wh.write_table(sketches, "reports", "latency_sketches"), sketches.schema))
+
+
 def failed_cases(spark: SparkSession, source_dir: str, category: str | None = "recommendation_cuisine",
                  limit: int | None = 20) -> DataFrame:
     """Failures among the first cases of one category; None stands for all categories or all cases."""

@@ -34,3 +34,15 @@ def land_raw_files(spark: SparkSession, source_dir: str, warehouse: str | None =
     for source, table in RAW_TABLES.items():
         wh.write_table(L.parse_lines(lines, source).drop("line_no"), RAW, table)
     return L.line_report(lines).join(lines.select("source").distinct(), "source", "left_semi")
+
+
+def land_text_files(wh: Warehouse, folder: str) -> DataFrame:
+    """Read folders of raw text files into the raw tables, with file and line number; return the lines.
+
+    ``folder`` has a subfolder for each source.  No line is dropped, and a rerun replaces the tables.
+    """
+    lines = L.read_text_files(wh.spark, folder)
+    stored = wh.read_version(wh.write_table(lines, RAW, "landed_lines"), lines.schema)
+    for source, table in RAW_TABLES.items():
+        wh.write_table(L.parse_lines(stored, source, ("file", "line_no")), RAW, f"{table}_landed")
+    return stored

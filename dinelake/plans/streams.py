@@ -39,3 +39,10 @@ def stream_chat_routing(spark: SparkSession, source_dir: str, warehouse: str | N
     out, ckpt = _paths(spark, source_dir, "chat_routing", warehouse)
     S.route_chat(spark, _arriving(source_dir, "chat_turns"), out, ckpt)
     return S.read_routed(spark, out)
+
+
+def stream_conversation_context(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Keep the context of arriving chat messages up to date; return the newest contexts."""
+    out, ckpt = _paths(spark, source_dir, "conversation_context", warehouse)
+    S.keep_contexts(spark, _arriving(source_dir, "chat_turns"), out, ckpt)
+    return S.read_contexts(spark, out)

@@ -77,17 +77,21 @@ def detail_from_source(spark: SparkSession, source_dir: str,
 
 
 def summary_from_detail(d: DetailLayer, dt: str, pairs: DataFrame | None = None) -> SummaryLayer:
-    """The four summaries; with ``pairs`` (stored per-(user, merchant) totals) three of them
-    roll up from those instead of each scanning the fact."""
+    """The four summaries; with ``pairs`` (stored totals per user, merchant and perhaps day) three
+    of them roll up from those instead of each scanning the fact."""
     return SummaryLayer(
         W.merchant_stats(d.merchants, d.fact, dt, pairs), W.user_stats(d.users, d.fact, dt, pairs),
         W.area_stats(d.merchants, d.fact, dt, pairs),
         W.user_merchant_match(d.fact, d.users, d.merchants, d.wide, dt))
 
 
-def stored_pair_totals(wh: Warehouse, fact: DataFrame) -> DataFrame:
-    """Write the per-(user, merchant) event totals (one pass over the fact) and read them back."""
-    return wh.spark.read.parquet(wh.write_table(W.pair_totals(fact), SUMMARY, "pair_event_totals"))
+def stored_totals(wh: Warehouse, fact: DataFrame, days: list[str] | tuple = ()) -> DataFrame:
+    """Write the event totals per day, user and merchant (one pass over the fact) and read them back.
+
+    They replace those of the same days and of ``days``.
+    """
+    totals = W.day_totals(fact)
+    return wh.read_version(wh.write_partitions(totals, SUMMARY, "day_event_totals", rebalance=True, days=days), totals.schema)
 
 
 def summary_from_source(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
@@ -176,7 +180,7 @@ def stored_layers(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
         return SummaryLayer(*[wh.read_snapshot(SUMMARY, n, SNAPSHOT_SCHEMAS[n], dt)
                               for n in ("merchant_stats", "user_stats", "area_stats", "user_merchant_match")])
     d = detail_from_source(spark, source_dir)
-    s = write_summary(wh, summary_from_detail(d, dt, stored_pair_totals(wh, d.fact)), dt)
+    s = write_summary(wh, summary_from_detail(d, dt, stored_totals(wh, d.fact)), dt)
     write_marts(wh, s, dt)
     wh.write_marker(_marker(dt), fp)
     return s
@@ -241,7 +245,7 @@ def _mart_job(name: str, build):
     def job(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
             warehouse: str | None = None) -> DataFrame:
         wh = Warehouse.for_source(spark, source_dir, warehouse)
-        return _snapshot(wh, name, build(summary_from_source(spark, source_dir, dt), dt), dt)
+        return _snapshot(wh, name, build(stored_layers(spark, source_dir, dt, warehouse), dt), dt)
     job.__name__ = name
     job.__doc__ = f"Compute the {name.replace('_', ' ')} mart for run date ``dt`` and write its snapshot."
     return job
@@ -258,7 +262,7 @@ business_overview = _mart_job(
 def business_overview_compat(spark: SparkSession, source_dir: str, dt: str = RUN_DATE) -> DataFrame:
     """Compatibility overview: every value summed over all (user row, merchant row) pairs, so totals
     are multiplied by the number of user rows."""
-    s = summary_from_source(spark, source_dir, dt)
+    s = stored_layers(spark, source_dir, dt)
     return A.business_overview(s.user_stats, s.merchant_stats, dt, compat=True)
 
 
@@ -275,7 +279,7 @@ def build_summary_layer(spark: SparkSession, source_dir: str, dt: str = RUN_DATE
     """Detail layer, then the four summaries as ``dt`` snapshots; return merchant_stats."""
     wh = Warehouse.for_source(spark, source_dir, warehouse)
     d = write_detail(wh, detail_from_source(spark, source_dir))
-    return write_summary(wh, summary_from_detail(d, dt, stored_pair_totals(wh, d.fact)), dt).merchant_stats
+    return write_summary(wh, summary_from_detail(d, dt, stored_totals(wh, d.fact)), dt).merchant_stats
 
 
 def build_mart_layer(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
@@ -284,24 +288,52 @@ def build_mart_layer(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
     wh = Warehouse.for_source(spark, source_dir, warehouse)
     fp = source_fingerprint(spark, source_dir, RAW_TABLES)
     d = write_detail(wh, detail_from_source(spark, source_dir))
-    s = write_summary(wh, summary_from_detail(d, dt, stored_pair_totals(wh, d.fact)), dt)
+    s = write_summary(wh, summary_from_detail(d, dt, stored_totals(wh, d.fact)), dt)
     out = write_marts(wh, s, dt)["business_overview"]
     wh.write_marker(_marker(dt), fp)
     return out
 
 
+def refresh(wh: Warehouse, merchant_raw: DataFrame, user_raw: DataFrame, behavior_raw: DataFrame, dt: str) -> dict[str, DataFrame]:
+    """Write all layers of ``wh`` for ``dt`` from the raw tables; return the marts."""
+    d = write_detail(wh, detail_from_raw(merchant_raw, user_raw, behavior_raw))
+    return write_marts(wh, write_summary(wh, summary_from_detail(d, dt, stored_totals(wh, d.fact)), dt), dt)
+
+
 def warehouse_refresh(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
                       warehouse: str | None = None) -> DataFrame:
     """Raw tables to detail, summary and mart layers for ``dt``; return the merchant ranking."""
     wh = Warehouse.for_source(spark, source_dir, warehouse)
     fp = source_fingerprint(spark, source_dir, RAW_TABLES)
-    d = write_detail(wh, detail_from_source(spark, source_dir))
-    s = write_summary(wh, summary_from_detail(d, dt, stored_pair_totals(wh, d.fact)), dt)
-    out = write_marts(wh, s, dt)["merchant_ranking"]
+    out = refresh(wh, *(read_source(spark, source_dir, name) for name in RAW_TABLES), dt)["merchant_ranking"]
     wh.write_marker(_marker(dt), fp)
     return out
 
 
+def advance(wh: Warehouse, raw: tuple[DataFrame, DataFrame], events: DataFrame, days: list[str], dt: str) -> SummaryLayer:
+    """Bring the warehouse forward to run date ``dt`` by a batch of new and corrected days.
+
+    ``raw`` holds the raw merchants and users, ``events`` all events of ``days`` as they are valid
+    now; a day without events loses its old ones.  Only these days are validated, joined and
+    totalled; the totals of all other days come from storage.  The match of users and merchants
+    reads the stored detail tables, since ids of events may recur on several days.  Snapshots of
+    other run dates stay, and the same batch again gives the same tables.
+    """
+    d = detail_from_raw(*raw, events)
+    _concurrently({
+        "dim_merchant": lambda: wh.write_table(d.merchants, DETAIL, "dim_merchant"),
+        "dim_user": lambda: wh.write_table(d.users, DETAIL, "dim_user"),
+        "fact_behavior": lambda: wh.write_partitions(d.fact, DETAIL, "fact_behavior", rebalance=True, days=days),
+        "behavior_wide": lambda: wh.write_partitions(d.wide, DETAIL, "behavior_wide", rebalance=True, days=days),
+    })
+    totals = stored_totals(wh, d.fact, days)
+    stored = DetailLayer(wh.read(DETAIL, "dim_merchant", DIM_MERCHANT), wh.read(DETAIL, "dim_user", DIM_USER),
+                         wh.read(DETAIL, "fact_behavior", FACT_BEHAVIOR), wh.read(DETAIL, "behavior_wide", BEHAVIOR_WIDE))
+    s = write_summary(wh, summary_from_detail(stored, dt, wh.read(SUMMARY, "day_event_totals", totals.schema)), dt)
+    write_marts(wh, s, dt)
+    return s
+
+
 def overwrite_fact_partitions(spark: SparkSession, source_dir: str, month_prefix: str = "2026-02",
                               warehouse: str | None = None) -> DataFrame:
     """Write the whole fact by date, then rewrite only one month's dates from a new batch.
@@ -337,40 +369,32 @@ def read_mart_snapshot(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
 
 def overview_report(spark: SparkSession, source_dir: str, dt: str = RUN_DATE,
                     warehouse: str | None = None) -> DataFrame:
-    """The stored business overview row of ``dt`` (the mart is built first)."""
-    wh = Warehouse.for_source(spark, source_dir, warehouse)
-    s = summary_from_source(spark, source_dir, dt)
-    wh.write_snapshot(A.business_overview(s.user_stats, s.merchant_stats, dt), MARTS, "business_overview")
-    return wh.read_snapshot(MARTS, "business_overview", BUSINESS_OVERVIEW, dt)
+    """The stored business overview row of ``dt``."""
+    return stored_mart(spark, source_dir, "business_overview", dt, warehouse)
 
 
 # ---------------------------------------------------------------- dashboard reports
+# Reports read the stored layers of the run date; the raw tables only when they changed since.
 
 def top_merchants(spark: SparkSession, source_dir: str, dt: str = RUN_DATE, n: int = 10) -> DataFrame:
     """The ``n`` most popular merchants of the run date's merchant summary."""
-    return reports.top_merchants(summary_from_source(spark, source_dir, dt).merchant_stats, n)
-
-
-def user_value_frame(spark: SparkSession, source_dir: str, dt: str = RUN_DATE) -> DataFrame:
-    s = summary_from_source(spark, source_dir, dt)
-    return A.user_value(s.user_stats, s.match, dt)
+    return reports.top_merchants(stored_layers(spark, source_dir, dt).merchant_stats, n)
 
 
 def preference_distribution(spark: SparkSession, source_dir: str, dt: str = RUN_DATE) -> DataFrame:
     """User counts per declared cuisine and price range over the run date's user-value mart."""
-    return reports.preference_distribution(user_value_frame(spark, source_dir, dt))
+    return reports.preference_distribution(stored_mart(spark, source_dir, "user_value", dt))
 
 
 def lookup_users(spark: SparkSession, source_dir: str, dt: str = RUN_DATE) -> DataFrame:
     """Known / unknown status and profile of every user id seen in recommendation requests."""
     requests = read_source(spark, source_dir, "rec_requests")
-    return reports.lookup_users(requests, user_value_frame(spark, source_dir, dt))
+    return reports.lookup_users(requests, stored_mart(spark, source_dir, "user_value", dt))
 
 
 def area_report(spark: SparkSession, source_dir: str, dt: str = RUN_DATE) -> DataFrame:
     """Area dashboard rows over the run date's area-business mart."""
-    s = summary_from_source(spark, source_dir, dt)
-    return reports.area_report(A.area_business(s.area_stats, dt))
+    return reports.area_report(stored_mart(spark, source_dir, "area_business", dt))
 
 
 def daily_business_trend(spark: SparkSession, source_dir: str) -> DataFrame:

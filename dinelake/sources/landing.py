@@ -7,12 +7,13 @@ and typed column by column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dinelake.functions.numeric import coerce_to_number, parse_plain_number
 from dinelake.schemas import RAW_SCHEMAS
+from dinelake.session import checkpoint_dir
 
 MISSING = "\\N"
 INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
@@ -36,12 +37,31 @@ def typed(value: Column, dtype: T.DataType) -> Column:
     return value
 
 
-def parse_lines(lines: DataFrame, source: str) -> DataFrame:
-    """Lines of one source typed into its raw schema, keyed by ``line_no``."""
+def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``source``, ``file``, ``line_no`` and ``line`` of every line of the text files ``<folder>/<source>/<name>``.
+
+    A line feed, a carriage return or both end a line.  Large files are read by several tasks: each
+    numbers the lines of its part, and the lines of the parts before are added.
+    """
+    path = F.col("_metadata.file_path")
+    read = spark.read.text(f"{folder}/*/*").select(
+        F.regexp_extract(path, "([^/]+/[^/]+)$", 1).alias("file"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    checkpoint_dir(spark)
+    lines = read.checkpoint()
+    parts = lines.groupBy("file", "part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = F.sum("_n").over(Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("file", "part", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
+    return lines.join(parts, ["file", "part"]).select(
+        F.substring_index("file", "/", 1).alias("source"), "file", (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line")
+
+
+def parse_lines(lines: DataFrame, source: str, keys: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Lines of one source typed into its raw schema, with the columns in ``keys``."""
     schema = RAW_SCHEMAS[source]
     parts = fields(F.col("line"))
-    rows = lines.where(F.col("source") == source).select("line_no", parts.alias("_f"))
-    return rows.select("line_no", *[typed(field(F.col("_f"), i), f.dataType).alias(f.name)
+    rows = lines.where(F.col("source") == source).select(*keys, parts.alias("_f"))
+    return rows.select(*keys, *[typed(field(F.col("_f"), i), f.dataType).alias(f.name)
                                     for i, f in enumerate(schema.fields)])
 
 

@@ -15,6 +15,7 @@ import os
 import re
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,13 +63,18 @@ class Warehouse:
         fs, jpath = self._files(path)
         return sorted(f.getPath().getName() for f in fs.listStatus(jpath)) if fs.exists(jpath) else []
 
-    def _write(self, df: DataFrame, layer: str, table: str, mode: str) -> str:
+    def _write(self, df: DataFrame, layer: str, table: str, mode: str, days: Sequence[str] = ()) -> str:
         """Write one version and make it current: ``all`` replaces the table, ``dates`` the dates
-        it holds, ``more`` adds to the table."""
+        it holds and ``days``, ``more`` adds to the table, ``batch=<name>`` adds to it once."""
         version = uuid.uuid4().hex
         path = _join(self.path(layer, table), f"version={version}")
         writer = df.withColumn("day", F.col("dt")).write.partitionBy("day") if mode == "dates" else df.write
         writer.parquet(path)
+        for day in days:
+            if not re.fullmatch("[0-9-]+", day):
+                raise ValueError(f"a date to replace is written yyyy-MM-dd: {day!r}")
+            fs, folder = self._files(_join(path, f"day={day}"))
+            fs.mkdirs(folder)
         fs, commit = self._files(_join(self.path(layer, table), "commits", f"{time.time_ns():020d}.{mode}.{version}"))
         fs.mkdirs(commit.getParent())
         fs.createNewFile(commit)
@@ -82,13 +88,26 @@ class Warehouse:
         """Add rows to a table; return the folder of the added rows."""
         return self._write(df, layer, table, "more")
 
-    def write_partitions(self, df: DataFrame, layer: str, table: str, rebalance: bool = False) -> str:
-        """Replace only the ``dt`` values present in ``df``; return the folder of this version.
+    def append_once(self, df: DataFrame, layer: str, table: str, batch: str) -> bool:
+        """Add rows under the name of their batch, unless the table has this batch; tell whether they were added.
+
+        The name becomes part of the commit, so rows and name show together or not at all.  If
+        two deliveries are written at the same time, readers take the one committed first.
+        """
+        if not re.fullmatch(r"[\w-]+", batch):
+            raise ValueError(f"a batch name has letters, digits, _ and - only: {batch!r}")
+        if any(commit.split(".")[1] == f"batch={batch}" for commit in self._names(_join(self.path(layer, table), "commits"))):
+            return False
+        self._write(df, layer, table, f"batch={batch}")
+        return True
+
+    def write_partitions(self, df: DataFrame, layer: str, table: str, rebalance: bool = False, days: Sequence[str] = ()) -> str:
+        """Replace only the ``dt`` values present in ``df`` and those in ``days``; return the folder of this version.
 
         ``rebalance`` spreads many dates over evenly sized tasks (AQE splits large
         dates), so files stay large and few instead of one per date per task.
         """
-        return self._write(df.hint("rebalance", "dt") if rebalance else df, layer, table, "dates")
+        return self._write(df.hint("rebalance", "dt") if rebalance else df, layer, table, "dates", days)
 
     def write_snapshot(self, df: DataFrame, layer: str, table: str) -> str:
         """Write the run-date snapshot held in ``df`` (one ``dt`` value), keeping other dates."""
@@ -108,12 +127,15 @@ class Warehouse:
     def _current(self, layer: str, table: str, dt: str | None) -> list[str]:
         """Folders that make up the table now; with ``dt`` those that may hold this date."""
         table_path = self.path(layer, table)
-        whole, dates = [], {}
+        whole, dates, batches = [], {}, set()
         for commit in self._names(_join(table_path, "commits")):
             _, mode, version = commit.split(".")
             folder = _join(table_path, f"version={version}")
             if mode == "all":
-                whole, dates = [], {}
+                whole, dates, batches = [], {}, set()
+            if mode in batches:
+                continue
+            batches |= {mode} if mode.startswith("batch=") else set()
             if mode == "dates":
                 dates |= {day: _join(folder, day) for day in self._names(folder) if day.startswith("day=")}
             else:

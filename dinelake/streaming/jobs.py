@@ -9,6 +9,8 @@ so a stopped job restarted on the same checkpoint neither loses nor repeats rows
 * counters are a stateful aggregation per merchant (state size is the number of
   merchants), written whole after every micro-batch, which is idempotent when a
   batch is replayed after a restart;
+* conversation contexts keep every message in a history table; a batch works out anew the
+  contexts of its threads only, so late messages correct earlier contexts;
 * chat routing drops repeated ``(thread_id, turn)`` arrivals with streaming
   de-duplication state, so a message is routed once however often it is delivered.
 """
@@ -102,6 +104,34 @@ def route_chat(spark: SparkSession, source: str, routed_path: str, checkpoint: s
     return _run(writer, trigger_once)
 
 
+def keep_contexts(spark: SparkSession, source: str, path: str, checkpoint: str,
+                  max_files_per_trigger: int | None = None, trigger_once: bool = True, files: str | None = None):
+    """Keep the context of every user message in ``path`` up to date while messages arrive in any order.
+
+    Each batch stores its messages and the contexts of their threads in folders of its own.  It
+    looks back at the batches before it alone, so a batch that is run again gives the same rows.
+    """
+    turns = _reader(spark, CHAT_TURNS_SCHEMA, files, max_files_per_trigger).parquet(source)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        new = session.read.schema(CHAT_TURNS_SCHEMA)
+        batch.write.mode("overwrite").parquet(f"{path}/messages/batch={batch_id}")
+        arrived = new.parquet(f"{path}/messages/batch={batch_id}")
+        history = session.read.schema(f"{CHAT_TURNS_SCHEMA}, batch bigint").parquet(f"{path}/messages").where(F.col("batch") <= batch_id)
+        threads = history.drop("batch").join(arrived.select("thread_id").distinct(), "thread_id", "left_semi")
+        M.conversation_context(threads).write.mode("overwrite").parquet(f"{path}/contexts/batch={batch_id}")
+
+    writer = turns.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
+    return _run(writer, trigger_once)
+
+
+def read_contexts(spark: SparkSession, path: str) -> DataFrame:
+    """The newest context of every user message."""
+    stored = spark.read.schema("thread_id string, turn bigint, context string, batch bigint").parquet(f"{path}/contexts")
+    return stored.groupBy("thread_id", "turn").agg(F.max_by("context", "batch").alias("context"))
+
+
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     stored = spark.read.schema(FACT_BEHAVIOR).parquet(fact_path)
     return stored.withColumn("dt", F.coalesce("dt", "behavior_date"))  # an empty date has no folder name

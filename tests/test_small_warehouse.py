@@ -30,6 +30,17 @@ EXPECTED = {  # job: columns, rows
     "behavior_wide": ("behavior_id user_id merchant_name price_match scene_match dt", [
         ("b1", "u1", "河边小馆", 0, 1, "2026-02-01"), ("b2", "u1", "河边小馆", 0, 1, "2026-02-02"), ("b3", "u1", "河边小馆", 0, 1, "2026-02-02"),
         ("b4", "u2", "河边小馆", 0, 0, "2026/02/02"), ("b5", "u2", "山顶烤肉", 1, 1, "2026-02-03"), ("b6", "u2", "山顶烤肉", 1, 1, "")]),
+    "dim_merchant": ("merchant_id area price_level score_level", [("m1", "北城", "中价", "高分"), ("m2", "北城", "高价", "低分"), ("m3", "南湾", "高价", "中分")]),
+    "dim_user": ("user_id age_group user_level", [("u1", "青年", "学生用户"), ("u2", "老年", "专业用户"), ("u3", "中年", "专业用户")]),
+    "fact_behavior": ("behavior_id behavior_hour is_paid is_rated dt", [
+        ("b1", 8, 1, 0, "2026-02-01"), ("b2", 8, 1, 0, "2026-02-02"), ("b3", 9, 0, 1, "2026-02-02"), ("b4", 10, 0, 0, "2026/02/02"),
+        ("b5", 19, 1, 0, "2026-02-03"), ("b6", None, 0, 0, ""), ("b7", 20, 0, 0, "2026-02-03")]),
+    "overwrite_fact_partitions": ("behavior_id dt", [
+        ("b1", "2026-02-01"), ("b2", "2026-02-02"), ("b3", "2026-02-02"), ("b4", "2026/02/02"), ("b5", "2026-02-03"), ("b6", ""), ("b7", "2026-02-03")]),
+    "hourly_order_profile": ("behavior_hour orders order_amount order_share", [(8, 2, 30.5, 0.6667), (19, 1, 300.0, 0.3333)]),
+    "business_overview_compat": ("total_users total_orders total_amount", [(3, 9, 991.5)]),
+    "overview_report": ("total_users total_merchants total_orders total_amount", [(3, 3, 3, 330.5)]),
+    "top_merchants": ("rank merchant_id score total_orders", [(1, "m1", 4.6, 2), (2, "m3", 4.0, 0), (3, "m2", 3.1, 1)]),
     "daily_business_trend": ("dt events orders active_users buyers", [("", 1, 0, 1, 0), ("2026-02-01", 1, 1, 1, 1), ("2026-02-02", 3, 1, 2, 1), ("2026-02-03", 2, 1, 2, 1)]),
 }
 
@@ -97,3 +108,78 @@ def test_catalog_file_keeps_outer_spaces(spark, tmp_path):
     df = spark.createDataFrame([row], files.CATALOG)
     path = files.write_catalog_csv(df, str(tmp_path / "c"))
     assert [tuple(r) for r in files.read_catalog_csv(spark, path).collect()] == [tuple(r) for r in df.collect()]
+
+
+def test_a_repeated_dashboard_reads_no_raw_table(spark, tmp_path):
+    source = small_tables.write(spark, tmp_path)
+    for report in (wh.top_merchants, wh.overview_report, wh.area_report, wh.preference_distribution, wh.merchant_ranking):
+        report(spark, source)
+        assert not any("_raw.parquet" in file for file in report(spark, source).inputFiles())
+
+
+def test_new_and_corrected_days_give_the_tables_of_a_full_run(spark, tmp_path):
+    events = [*small_tables.EVENTS, ("b2", "u2", "m1", "浏览", "2026-02-03 09:00:00", None, None)]  # an id that recurs on another day
+    source = small_tables.write(spark, tmp_path, events)
+    merchants, users, log = (spark.read.parquet(f"{source}/{name}.parquet") for name in wh.RAW_TABLES)
+    step, whole = Warehouse(spark, f"{tmp_path}/step"), Warehouse(spark, f"{tmp_path}/whole")
+    day = F.substring("behavior_time", 1, 10)
+    wh.refresh(step, merchants, users, log.where(day < "2026-02-03"), "2026-02-03")
+    before = rows(step.read_snapshot(wh.SUMMARY, "merchant_stats", wh.SNAPSHOT_SCHEMAS["merchant_stats"], "2026-02-03"), "merchant_id total_orders")
+    batch = log.where(day >= "2026-02-03")  # and nothing is left of the first day
+    wh.refresh(whole, merchants, users, log.where(day != "2026-02-01"), "2026-02-04")
+    for _ in range(2):
+        wh.advance(step, (merchants, users), batch, ["2026-02-01"], "2026-02-04")
+        for name, layer in wh.SNAPSHOT_LAYER.items():
+            stored = [store.read_snapshot(layer, name, wh.SNAPSHOT_SCHEMAS[name], "2026-02-04") for store in (step, whole)]
+            assert rows(stored[0], "*") == rows(stored[1], "*") != []
+        assert rows(step.read(wh.DETAIL, "fact_behavior", wh.FACT_BEHAVIOR), "behavior_id dt") == rows(whole.read(wh.DETAIL, "fact_behavior", wh.FACT_BEHAVIOR), "behavior_id dt")
+    assert rows(step.read_snapshot(wh.SUMMARY, "merchant_stats", wh.SNAPSHOT_SCHEMAS["merchant_stats"], "2026-02-03"), "merchant_id total_orders") == before
+
+
+def test_each_feedback_batch_is_appended_once(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    # Made-up feedback for the test.
+    batch = spark.createDataFrame([("u1", "m1", True, "好吃"), ("u1", "m1", True, "好吃"), (None, "m1", True, None), ("u2", "m2", False, None)],
+                                  "user_id string, merchant_id string, is_satisfied boolean, reason string")
+    broken = batch.withColumn("reason", F.raise_error(F.lit("stop")).cast("string"))
+    with pytest.raises(Exception, match="stop"):
+        files.append_feedback_batch(store, broken, 1)
+    assert files.read_feedback_batches(store).count() == 0
+    assert files.append_feedback_batch(store, batch, 1) and files.append_feedback_batch(store, batch, 2)
+    before = rows(files.read_feedback_batches(store), "*")
+    assert not files.append_feedback_batch(store, batch, 1)
+    assert rows(files.read_feedback_batches(store), "*") == before and len({r[1] for r in before}) == len(before) == 6
+
+
+def test_text_files_keep_their_line_numbers(spark, tmp_path):
+    from dinelake.plans import landing
+
+    texts = {"merchant/0.txt": "m1,店,北城,30,4.5\n\nm2\r\n坏行\rlast", "merchant/1.txt": "", "users/a.txt": "u1,22\n", "behavior/0.txt": "".join(f"b{i},u1,m1\n" for i in range(5000))}
+    for name, text in texts.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    want = [(name.split("/")[0], name, i, line) for name, text in texts.items() for i, line in enumerate(text.splitlines(), 1)]
+    store, before = Warehouse(spark, str(tmp_path / "wh")), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for split in (before, "10000"):  # also with large files cut among tasks
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        found = sorted(map(tuple, landing.land_text_files(store, str(tmp_path / "in")).collect()))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert found == sorted(want)
+    landed = store.read("raw", "merchant_raw_landed", spark.createDataFrame([], "file string, line_no bigint, merchant_id string, score double").schema)
+    assert rows(landed, "line_no merchant_id score") == [(1, "m1", 4.5), (2, "", None), (3, "m2", None), (4, "坏行", None), (5, "last", None)]
+
+
+def test_latency_percentiles_from_sketches_of_several_runs(spark):
+    from dinelake.operators import evaluation
+
+    runs = [spark.range(n).select(F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("category"), (F.col("id") * 7919 % n).cast("double").alias("latency_ms")) for n in (20_000, 5000)]
+    sketches = evaluation.latency_sketches(runs[0]).union(evaluation.latency_sketches(runs[1]))
+    found = {r["category"]: tuple(r)[1:] for r in evaluation.latency_percentiles(sketches).collect()}
+    every = runs[0].union(runs[1]).toPandas()
+    for name, (results, *values) in found.items():
+        own = every if name is None else every[every.category == name]
+        assert results == len(own)
+        for share, value in zip((0.5, 0.95), values):
+            assert (own.latency_ms == value).any() and abs((own.latency_ms <= value).mean() - share) < 0.01
+    assert len(found) == 3
+    assert [tuple(r) for r in evaluation.latency_percentiles(sketches.limit(0)).collect()] == [(None, 0, None, None)]

@@ -94,3 +94,13 @@ def test_jobs_read_tables_stored_as_a_file_or_as_a_folder(spark, data_dir, out,
     _same(streams.stream_behavior_ingest(spark, source, out), fact)
     assert streams.stream_merchant_counters(spark, source, out).agg(F.sum("events")).first()[0] == fact.count() > 0
     _same(streams.stream_chat_routing(spark, source, out), M.classify_intent(M.user_turns(spark.read.parquet(f"{source}/chat_turns.parquet"))))
+
+
+def test_contexts_do_not_depend_on_the_order_of_arrival(spark, data_dir, out):
+    turns = spark.read.parquet(f"{data_dir}/odd/chat_turns.parquet")
+    table = turns.orderBy(F.xxhash64("thread_id", "turn")).toPandas()
+    folder = tempfile.mkdtemp(prefix="run-src-", dir="/tmp")
+    for i in range(3):
+        spark.createDataFrame(table.iloc[i::3], S.CHAT_TURNS_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{i}")
+        S.keep_contexts(spark, f"{folder}/*", f"{out}/contexts", f"{out}/ckpt")
+    _same(S.read_contexts(spark, f"{out}/contexts"), M.conversation_context(turns))
