@@ -60,7 +60,7 @@ def test_rolled_up_summaries_equal_direct_ones(spark, data_dir):
     src = f"{data_dir}/odd"
     d = P.detail_from_source(spark, src)
     direct = P.summary_from_detail(d, "2026-04-01")
-    rolled = P.summary_from_detail(d, "2026-04-01", W.pair_totals(d.fact))
+    rolled = P.summary_from_detail(d, "2026-04-01", W.day_totals(d.fact))
     for x, y in [(direct.merchant_stats, rolled.merchant_stats), (direct.user_stats, rolled.user_stats),
                  (direct.area_stats, rolled.area_stats)]:
         _same(x, y)
