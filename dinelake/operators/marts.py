@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinelake import rules
 from dinelake.functions.labels import band_at_least
 from dinelake.functions.numeric import count_ratio, money, round_half_up
-from dinelake.functions.ranking import global_row_number
+from dinelake.functions.ranking import global_row_number, row_number_within
 from dinelake.schemas import (AREA_BUSINESS, BUSINESS_OVERVIEW, MERCHANT_RANKING,
                               RECOMMENDATION_INPUT, USER_VALUE, names)
 
@@ -31,6 +31,21 @@ def merchant_ranking(merchant_stats: DataFrame, dt: str) -> DataFrame:
     return ranked.withColumn("dt", F.lit(dt)).select(*[F.col(f.name).cast(f.dataType) for f in MERCHANT_RANKING.fields])
 
 
+def ranking_history(merchant_stats: DataFrame) -> DataFrame:
+    """``merchant_ranking`` for every run date in ``merchant_stats`` at once, ranked within each date.
+
+    ``places_gained`` tells how far a merchant rose by orders since the run date before.
+    """
+    composite = F.round(F.col("total_orders") * rules.COMPOSITE_ORDER_WEIGHT + F.col("score") * rules.COMPOSITE_SCORE_WEIGHT, 9)
+    ranked = merchant_stats.withColumn("_composite", composite)
+    for key, name in (("total_orders", "order_ranking"), ("score", "score_ranking"), ("_composite", "composite_ranking")):
+        ranked = row_number_within(ranked, ["dt"], [F.col(key).desc(), F.col("merchant_id").asc()], name)
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in MERCHANT_RANKING.fields]
+    before = F.lag("order_ranking").over(Window.partitionBy("merchant_id").orderBy("dt"))
+    out = ranked.select(*columns).withColumn("places_gained", before - F.col("order_ranking"))
+    return out.select(*[c for c in names(MERCHANT_RANKING) if c != "dt"], "places_gained", "dt")
+
+
 def user_value(user_stats: DataFrame, match: DataFrame, dt: str) -> DataFrame:
     """Users with activity and value levels and their count of distinct merchants interacted with."""
     merchants = match.groupBy("user_id").agg(F.count_distinct("merchant_id").alias("total_merchants"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,3 +104,53 @@ def retention_cohorts(fact: DataFrame) -> DataFrame:
     return active.withColumn("cohort_users", size).select(
         "cohort_week", "week_offset", "cohort_users", "active_users",
         count_ratio(F.col("active_users"), F.col("cohort_users"), 4).alias("retention"))
+
+
+def conversion_funnel(fact: DataFrame, merchant_stats: DataFrame) -> DataFrame:
+    """Per area: user and merchant pairs that viewed, then ordered, then reviewed, with the rate of each step.
+
+    A step counts at or after the first event of the step before.  Times may be written with
+    slashes or without seconds; events without a real time do not count.  Merchants without
+    an area, or missing from ``merchant_stats``, share the row of the null area.
+    """
+    pair = ["user_id", "merchant_id"]
+    text = F.translate("behavior_time", "/", "-")
+    at = F.when(F.char_length(text) == 16, F.concat(text, F.lit(":00"))).otherwise(text)
+    events = fact.select(*pair, "behavior_type", at.alias("at")).where(
+        F.col("at").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+        & F.try_to_timestamp("at", F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull())
+
+    def first(kind: str, since: DataFrame | None = None) -> DataFrame:
+        own = events.where(F.col("behavior_type") == kind)
+        if since is not None:
+            own = own.join(since.select(*pair, F.col("at").alias("since")), pair).where("at >= since")
+        return own.groupBy(*pair).agg(F.min("at").alias("at"))
+
+    viewed = first(rules.VIEW)
+    ordered = first(rules.ORDER, viewed)
+    reviewed = first(rules.REVIEW, ordered)
+    steps = None
+    for name, pairs in (("viewed", viewed), ("ordered", ordered), ("reviewed", reviewed)):
+        counted = pairs.groupBy("merchant_id").agg(F.count(F.lit(1)).alias(name))
+        steps = counted if steps is None else steps.join(counted, "merchant_id", "left")
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+    areas = steps.join(merchant_stats.select("merchant_id", "area"), "merchant_id", "left").groupBy("area")
+    return areas.agg(total("viewed"), total("ordered"), total("reviewed")).select(
+        "*", count_ratio(F.col("ordered"), F.col("viewed"), 4).alias("order_rate"),
+        count_ratio(F.col("reviewed"), F.col("ordered"), 4).alias("review_rate"))
+
+
+def reconcile(events: dict[str, DataFrame], totals: dict[str, DataFrame], base: str) -> DataFrame:
+    """Orders and amount that each layer reports, and how many more orders than the layer ``base``.
+
+    ``events`` holds tables of single events, ``totals`` tables with total_orders and
+    total_amount.  An empty layer reports 0 and 0.
+    """
+    is_order = F.col("behavior_type") == rules.ORDER
+    parts = [df.where(is_order).select(F.lit(1).alias("orders"), "amount") for df in events.values()]
+    parts += [df.select(F.col("total_orders").alias("orders"), F.col("total_amount").alias("amount")) for df in totals.values()]
+    rows = [df.agg(F.lit(name).alias("layer"), F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders"),
+                   F.coalesce(F.sum(money("amount")), F.lit(0)).cast("double").alias("amount"))
+            for name, df in zip([*events, *totals], parts)]
+    own = F.max(F.when(F.col("layer") == base, F.col("orders"))).over(Window.partitionBy())  # one row per layer
+    return reduce(DataFrame.unionByName, rows).withColumn("extra_orders", F.col("orders") - own)

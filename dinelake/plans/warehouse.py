@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -423,3 +425,36 @@ def quarantine_rejects(spark: SparkSession, source_dir: str, warehouse: str | No
         stored = wh.read_version(wh.write_table(rows, "quarantine", table), rows.schema)
         parts.append(stored.select(F.lit(source).alias("source"), F.col(key).alias("record_id"), "reasons"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def conversion_funnel(spark: SparkSession, source_dir: str, dt: str = RUN_DATE) -> DataFrame:
+    """Per area, how many pairs of user and merchant go on from viewing to ordering to reviewing."""
+    fact = D.fact_behavior(read_source(spark, source_dir, "behavior_raw"))
+    return reports.conversion_funnel(fact, stored_layers(spark, source_dir, dt).merchant_stats)
+
+
+def reconcile_layers(spark: SparkSession, source_dir: str, dt: str = RUN_DATE, warehouse: str | None = None) -> DataFrame:
+    """Compare the orders and amount of every layer, so that lost or multiplied orders show."""
+    s, d = stored_layers(spark, source_dir, dt, warehouse), detail_from_source(spark, source_dir)
+    return reports.reconcile(
+        {"behavior_raw": read_source(spark, source_dir, "behavior_raw"), "fact_behavior": d.fact, "behavior_wide": d.wide},
+        {"merchant_stats": s.merchant_stats, "user_stats": s.user_stats, "area_stats": s.area_stats, "user_merchant_match": s.match,
+         "business_overview": stored_mart(spark, source_dir, "business_overview", dt, warehouse)}, base="fact_behavior")
+
+
+def backfill_rankings(spark: SparkSession, source_dir: str, first: str = "2026-01-05", weeks: int = 13,
+                      warehouse: str | None = None) -> DataFrame:
+    """Write the merchant ranking of past weeks and show how many places each merchant gained.
+
+    Each run date counts the events of earlier days, from one pass over the log.  Snapshots
+    of other dates stay; those of a rerun replace the earlier ones.
+    """
+    wh, d = Warehouse.for_source(spark, source_dir, warehouse), detail_from_source(spark, source_dir)
+    totals = stored_totals(wh, d.fact)
+    day = F.translate("dt", "/", "-")
+    dates = [str(date.fromisoformat(first) + timedelta(weeks=i)) for i in range(weeks)]
+    stats = [W.merchant_stats(d.merchants, None, dt, totals.where(day < dt)) for dt in dates]
+    history = A.ranking_history(reduce(DataFrame.unionByName, stats))
+    stored = wh.read_version(wh.write_table(history, MARTS, "ranking_history"), history.schema)
+    wh.write_partitions(stored.drop("places_gained"), MARTS, "merchant_ranking", rebalance=True)
+    return stored

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from dinelake.operators import marts, reports
 from dinelake.plans import publish, streams
 from dinelake.plans import warehouse as wh
 from dinelake.sources import files
@@ -183,3 +184,33 @@ def test_latency_percentiles_from_sketches_of_several_runs(spark):
             assert (own.latency_ms == value).any() and abs((own.latency_ms <= value).mean() - share) < 0.01
     assert len(found) == 3
     assert [tuple(r) for r in evaluation.latency_percentiles(sketches.limit(0)).collect()] == [(None, 0, None, None)]
+
+
+def test_funnel_counts_steps_in_their_order(spark):
+    events = [  # user, merchant, kind, time
+        ("u1", "m1", "浏览", "2026/02/01 10:00"), ("u1", "m1", "下单", "2026-02-01 10:00:00"), ("u1", "m1", "评价", "2026-02-01 09:00:00"),
+        ("u2", "m1", "下单", "2026-02-01 08:00:00"), ("u2", "m1", "浏览", "2026-02-01 09:00:00"), ("u2", "m1", "浏览", "2026-02-01 09:00:00"),
+        ("u3", "m1", "浏览", "2026-02-01 09:00:00"), ("u3", "m1", "下单", "2026-02-03 09:00:00"), ("u3", "m1", "评价", "2026-02-04 09:00:00"),
+        ("u3", "m2", "浏览", "2026-02-01 09:00:00"), ("u3", "m9", "浏览", "2026-02-01 09:00:00"), ("u4", "m1", "浏览", "2026-02-30 09:00:00"), ("u4", "m3", "下单", "2026-02-01 09:00:00"),
+    ]
+    fact = spark.createDataFrame(events, "user_id string, merchant_id string, behavior_type string, behavior_time string")
+    merchants = spark.createDataFrame([("m1", "北城"), ("m2", None), ("m3", "南湾")], "merchant_id string, area string")
+    assert rows(reports.conversion_funnel(fact, merchants), "*") == [("北城", 3, 2, 1, 0.6667, 0.5), (None, 2, 0, 0, 0.0, None)]
+
+
+def test_layers_are_compared_with_the_fact(spark, tmp_path):
+    found = rows(wh.reconcile_layers(spark, small_tables.write(spark, tmp_path)), "layer orders amount extra_orders")
+    assert found == sorted([("behavior_raw", 5, 20335.5, 2)] + [(name, 3, 330.5, 0) for name in (
+        "fact_behavior", "behavior_wide", "merchant_stats", "user_stats", "area_stats", "user_merchant_match", "business_overview")])
+
+
+def test_past_rankings_equal_single_runs(spark, tmp_path):
+    source, store = small_tables.write(spark, tmp_path), Warehouse(spark, f"{tmp_path}/wh")
+    for _ in range(2):
+        found = wh.backfill_rankings(spark, source, "2026-01-27", 2, store.root)
+    assert rows(found, "dt merchant_id total_orders order_ranking places_gained") == [
+        ("2026-01-27", "m1", 0, 1, None), ("2026-01-27", "m2", 0, 2, None), ("2026-01-27", "m3", 0, 3, None),
+        ("2026-02-03", "m1", 2, 1, 0), ("2026-02-03", "m2", 0, 2, 0), ("2026-02-03", "m3", 0, 3, 0)]
+    single = wh.summary_from_source(spark, source, "2026-02-03", wh.events_before(spark, source, "2026-02-03")).merchant_stats
+    snapshot = store.read_snapshot(wh.MARTS, "merchant_ranking", wh.MERCHANT_RANKING, "2026-02-03")
+    assert rows(snapshot, "*") == rows(marts.merchant_ranking(single, "2026-02-03"), "*")
