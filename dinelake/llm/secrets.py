@@ -1,14 +1,17 @@
 """Secrets in documents, found through an inverted index of trigrams.
 
-Most rules can only match where certain three-letter sequences stand.  An index of these
-sequences tells which documents each rule needs to look at; a rule without any such
+Most rules can only match where certain three-letter sequences stand.  These are derived
+from the pattern of the rule, and an index of them tells which documents each rule needs to look at; a rule without any such
 sequence looks at all of them.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from re import _parser as parser
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +19,58 @@ from pyspark.sql import functions as F
 from dinelake.llm.common import read_table
 
 
+#: Beyond this many alternatives, optional parts of a pattern add no trigrams of their own.
+MOST_ALTERNATIVES = 32
+
+
+def trigram_query(pattern: str) -> list[list[str]]:
+    """Small-letter trigrams that stand in every match: all of at least one of the lists.
+
+    No lists mean that a match need not hold any trigram, so all texts have to be searched;
+    this also holds for patterns with syntax that Python's parser does not know.
+    """
+    try:
+        parts = parser.parse(pattern)
+    except re.error:
+        return []
+    found = {trigrams for trigrams, _ in _follow({(frozenset(), "")}, parts)}
+    return sorted(sorted(own) for own in found if not any(other < own for other in found)) if frozenset() not in found else []
+
+
+def _follow(states: set[tuple[frozenset[str], str]], parts: Iterable) -> set[tuple[frozenset[str], str]]:
+    """The alternatives (trigrams so far, last two letters) once the parts of a pattern have matched."""
+    for kind, value in parts:
+        if kind is parser.LITERAL and value < 128:
+            longer = [(own, last + chr(value).lower()) for own, last in states]
+            states = {(own | {last} if len(last) == 3 else own, last[-2:]) for own, last in longer}
+        elif kind is parser.SUBPATTERN:
+            states = _follow(states, value[-1])
+        elif kind is parser.BRANCH:
+            states = set().union(*(_follow(states, branch) for branch in value[1]))
+        elif kind in (parser.MAX_REPEAT, parser.MIN_REPEAT, parser.POSSESSIVE_REPEAT) and value[:2] == (0, 1) and len(states) < MOST_ALTERNATIVES:
+            states = states | _follow(states, value[2])
+        else:
+            if kind in (parser.MAX_REPEAT, parser.MIN_REPEAT, parser.POSSESSIVE_REPEAT) and value[0] > 0:
+                states = _follow(states, value[2])
+            states = {(own, "") for own, _ in states}
+    return states
+
+
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret.
 
-    ``pattern`` is a Java regular expression.  One of the texts in ``needs`` stands in every
-    match, in either case.  A match counts if its ``group`` has ``least`` characters or more.
+    ``pattern`` is a Java regular expression.  A match counts if its ``group`` has ``least``
+    characters or more.
     """
 
     kind: str
     pattern: str
-    needs: tuple[str, ...] = ()
     group: int = 0
     least: int = 0
 
     def trigrams(self) -> list[list[str]]:
-        """The trigram query: all trigrams of one of the lists stand in every match."""
-        return [sorted({need[i : i + 3].lower() for i in range(len(need) - 2)}) for need in self.needs]
+        return trigram_query(self.pattern)
 
 
 #: A key up to its END line; if that is missing, the BEGIN line and the lines of key text that follow.
@@ -41,12 +79,12 @@ PRIVATE_KEY = (
     r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)*+)"
 )
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", ("password", "passwd", "secret", "token", "apikey", "api_key"), 2, 6),
-    Rule("access", r"AKIA[A-Z0-9]+", ("AKIA",), 0, 20),
+    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", PRIVATE_KEY, ("PRIVATE KEY-----", "PRIVATE KEY BLOCK-----")),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", ("eyJ",)),
-    Rule("url_login", r"://[^\s/:@]++:[^\s/:@]++@", ("://",)),
+    Rule("private_key", PRIVATE_KEY),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    Rule("url_login", r"://[^\s/:@]++:[^\s/:@]++@"),
 )
 
 
@@ -96,7 +134,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     doc_id and text share their candidates.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.struct(F.coalesce(F.col("doc_id"), F.lit(-1)).alias("id"), F.xxhash64("text").alias("hash")))
-    indexed = tuple(rule for rule in rules if rule.needs)
+    indexed = tuple(rule for rule in rules if rule.trigrams())
     trigrams = sorted({t for rule in indexed for query in rule.trigrams() for t in query})
     if indexed:
         rows = rows.join(candidates(postings(rows, trigrams), indexed), "row", "left")
@@ -104,7 +142,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         rows = rows.withColumn("kinds", F.array().cast("array<string>"))
     def matches(order: int, rule: Rule) -> Column:
         own = spans(F.col("text"), rule)
-        if rule.needs:
+        if rule in indexed:
             own = F.when(F.array_contains("kinds", rule.kind), own)
         label = lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), s["end"].alias("end"))
         return F.coalesce(F.transform(own, label), F.array().cast("array<struct<start: int, order: int, kind: string, end: int>>"))
