@@ -1,9 +1,12 @@
 """Nearest rows of a sparse matrix against all pairs, with most rows in one busy column."""
 
 import random
+import time
 
+import numpy as np
 import pytest
 
+from dinelake.operators import neighbours
 from dinelake.operators import recommend as R
 from dinelake.operators.neighbours import nearest
 
@@ -38,6 +41,24 @@ def test_nearest_is_exact_whatever_is_scored_first(spark, cells, busy, tries, he
     assert {a: [(b, s) for s, b in sorted(v, reverse=True)] for a, v in found.items()} == {a: v for a, v in expected.items() if v}
 
 
+def test_nearest_is_exact_over_several_blocks(spark, cells, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 16)
+    test_nearest_is_exact_whatever_is_scored_first(spark, cells, 5, 1, 2)
+
+
+def test_rows_with_many_columns_take_no_longer_than_their_cells(spark):
+    rows, columns = 12, 20_000
+    held = np.array([np.arange(columns) % (a + 2) != 0 for a in range(rows)], float)
+    cosines = held @ held.T / np.sqrt(np.outer(held.sum(1), held.sum(1)))
+    table = spark.range(rows * columns).selectExpr(f"id div {columns} as a", f"id % {columns} as c").where("c % (a + 2) != 0").selectExpr(
+        "a", "concat('m', c) as feature", "1.0D as weight")
+    start = time.monotonic()
+    found = {(r.a, r.b): round(r.similarity, 9) for r in nearest(table, table.select("a").distinct(), 3).collect()}
+    assert time.monotonic() - start < 60
+    expected = {(a, b): round(s, 9) for a in range(rows) for s, b in sorted(((cosines[a, b], b) for b in range(rows) if b != a), reverse=True)[:3]}
+    assert found == expected
+
+
 def test_similar_merchants(spark):
     matrix = spark.createDataFrame([("u1", "m1", 1.0), ("u1", "m2", 1.0), ("u1", "m3", 1.0), ("u2", "m1", 1.0), ("u2", "m4", 2.0), ("u3", "m5", 1.0)],
                                    "user_id string, merchant_id string, weight double")
