@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from dinelake.operators import messages as M
 from dinelake.operators import recommend as R
 from dinelake.plans import recommend as PR
 from dinelake.plans import warehouse as P
+from dinelake.session import checkpoint_dir
 from dinelake.sources.warehouse import Warehouse, read_source
 
 SERVING = "serving"
@@ -60,14 +63,19 @@ def tools_used(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.tools_used(read_source(spark, source_dir, "agent_trace"))
 
 
-def _answers(spark: SparkSession, source_dir: str, dt: str):
+def _answers(spark: SparkSession, source_dir: str, dt: str) -> tuple[DataFrame, DataFrame]:
+    """What every user message asks for, and the recommendations that answer it.
+
+    The messages are read once: what they ask for is stored before the recommenders use it.
+    """
+    key = ["thread_id", "turn"]
     msgs = _messages(spark, source_dir)
     types = M.score_request_type(msgs, read_source(spark, source_dir, "rule_lists"))
-    ids = M.extract_user_id(msgs)
-    tags = M.extract_tags(msgs)
+    checkpoint_dir(spark)
+    asked = reduce(lambda left, right: left.join(right.hint("merge"), key),
+                   [M.classify_intent(msgs), types, M.extract_user_id(msgs), M.extract_tags(msgs)]).checkpoint()
     i = PR.inputs(spark, source_dir, dt)
-    recs = R.recommend_for_messages(types, ids, tags, i.interactions, i.merchants)
-    return msgs, types, ids, tags, recs
+    return asked, R.recommend_for_messages(asked, asked, asked, i.interactions, i.merchants)
 
 
 def recommend_from_text(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE) -> DataFrame:
@@ -78,12 +86,11 @@ def recommend_from_text(spark: SparkSession, source_dir: str, dt: str = P.RUN_DA
 def answer_chat_batch(spark: SparkSession, source_dir: str, dt: str = P.RUN_DATE,
                       warehouse: str | None = None) -> DataFrame:
     """Route every user message, extract its parameters and recommendations, and write the answers."""
-    msgs, types, ids, tags, recs = _answers(spark, source_dir, dt)
+    asked, recs = _answers(spark, source_dir, dt)
     key = ["thread_id", "turn"]
     lists = recs.groupBy(*key).agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "merchant_id"))),
                                                lambda s: s["merchant_id"]).alias("recommended"))
-    out = (M.classify_intent(msgs).join(types.select(*key, "request_type"), key)
-           .join(ids, key).join(tags, key).join(lists, key, "left")
+    out = (asked.join(lists.hint("merge"), key, "left")
            .select(*key, "intent", "route", "request_type", "user_id", "cuisine", "price_range",
                    F.coalesce(F.col("recommended"), F.array().cast("array<string>")).alias("recommended")))
     wh = Warehouse.for_source(spark, source_dir, warehouse)
