@@ -46,7 +46,7 @@ def interaction_matrix(interactions: DataFrame) -> DataFrame:
 
 def targets_in_matrix(targets: DataFrame, matrix: DataFrame) -> DataFrame:
     ids = targets.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    return ids.join(matrix.select("user_id").distinct(), "user_id", "left_semi")
+    return ids.join(matrix.select("user_id").distinct().hint("merge"), "user_id", "left_semi")
 
 
 def user_codes(matrix: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def user_codes(matrix: DataFrame) -> DataFrame:
 
 
 def _encode(matrix: DataFrame, codes: DataFrame) -> DataFrame:
-    return matrix.join(codes, "user_id").select(F.col("uid").alias("a"), F.col("merchant_id").alias("feature"), "weight")
+    return matrix.join(codes.hint("merge"), "user_id").select(F.col("uid").alias("a"), F.col("merchant_id").alias("feature"), "weight")
 
 
 def _coded_similarity(coded: DataFrame, target_codes: DataFrame, salts: int) -> DataFrame:
@@ -76,12 +76,12 @@ def _coded_similarity(coded: DataFrame, target_codes: DataFrame, salts: int) ->
 
 def _target_codes(targets: DataFrame, codes: DataFrame) -> DataFrame:
     ids = targets.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    return ids.join(codes, "user_id").select(F.col("uid").alias("a"))
+    return ids.join(codes.hint("merge"), "user_id").select(F.col("uid").alias("a"))
 
 
 def _decode(df: DataFrame, codes: DataFrame, code_col: str, id_col: str) -> DataFrame:
     names = codes.select(F.col("uid").alias(code_col), F.col("user_id").alias(id_col))
-    return df.join(names, code_col).drop(code_col)
+    return df.join(names.hint("merge"), code_col).drop(code_col)
 
 
 def user_similarity(matrix: DataFrame, targets: DataFrame, salts: int = 16) -> DataFrame:
@@ -124,17 +124,20 @@ def similar_users(matrix: DataFrame, targets: DataFrame, k: int = 5) -> DataFram
 
 
 def cf_candidates(neighbours: DataFrame, interactions: DataFrame, per_user: int = 10) -> DataFrame:
-    """Merchants among each neighbour's ``per_user`` strongest interaction rows, minus the target's own."""
+    """Merchants among each neighbour's ``per_user`` strongest interaction rows, minus the target's own.
+
+    The interactions take many times the size of their file in memory, so they are never broadcast.
+    """
     ids = neighbours.select(F.col("neighbour_id").alias("user_id")).distinct()
-    rows = interactions.join(ids, "user_id", "left_semi").select("user_id", "merchant_id", "interaction_count")
+    rows = interactions.join(ids.hint("merge"), "user_id", "left_semi").select("user_id", "merchant_id", "interaction_count")
     strongest = top_k_per_group(rows, ["user_id"],
                                 [F.col("interaction_count").desc(), F.col("merchant_id").asc()],
                                 per_user, "_r")
     picked = (neighbours.select("user_id", "neighbour_id")
-              .join(strongest.select(F.col("user_id").alias("neighbour_id"), "merchant_id"), "neighbour_id")
+              .join(strongest.select(F.col("user_id").alias("neighbour_id"), "merchant_id").hint("merge"), "neighbour_id")
               .select("user_id", "merchant_id").distinct())
     seen = interactions.select("user_id", "merchant_id")
-    return picked.join(seen, ["user_id", "merchant_id"], "left_anti")
+    return picked.join(seen.hint("merge"), ["user_id", "merchant_id"], "left_anti")
 
 
 def recommend_popular(merchants: DataFrame, n: int = 5) -> DataFrame:
@@ -157,7 +160,8 @@ def _popular_for(keys: DataFrame, merchants: DataFrame, n: int) -> DataFrame:
 def lists_from_neighbours(neighbours: DataFrame, interactions: DataFrame, merchants: DataFrame,
                           n: int = 5, per_user: int = 10) -> DataFrame:
     """Each user's first ``n`` candidate merchants in popularity order."""
-    listed = cf_candidates(neighbours, interactions, per_user).join(merchants.select(*MERCHANT_COLUMNS), "merchant_id")
+    listed = cf_candidates(neighbours, interactions, per_user).join(
+        merchants.select(*MERCHANT_COLUMNS).hint("merge"), "merchant_id")
     ranked = top_k_per_group(listed, ["user_id"], popularity_order(), n, "rank")
     return ranked.select("user_id", F.col("rank").cast("int"), *MERCHANT_COLUMNS, F.lit(COLLABORATIVE).alias("strategy"))
 
@@ -173,7 +177,7 @@ def recommend_cf(targets: DataFrame, interactions: DataFrame, merchants: DataFra
     ids = targets.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     known = targets_in_matrix(ids, matrix)
     cf = lists_from_neighbours(similar_users(matrix, known, k), interactions, merchants, n, per_user)
-    unknown = ids.join(known, "user_id", "left_anti")
+    unknown = ids.join(known.hint("merge"), "user_id", "left_anti")
     popular = _popular_for(unknown, merchants, n)
     return cf.unionByName(popular.select(*cf.columns))
 
@@ -381,16 +385,17 @@ def recommend_for_messages(types: DataFrame, user_ids: DataFrame, tags: DataFram
 
     ``collaborative`` uses the message's user id (an unknown id gets the popular
     list), ``by_tags`` its cuisine and price range, ``popular`` the global list;
-    other types get no rows.
+    other types get no rows.  The messages are read several times and never broadcast,
+    however well their file compresses.
     """
     key = ["thread_id", "turn"]
     typed = types.select(*key, "request_type")
-    collab = typed.where(F.col("request_type") == COLLABORATIVE).join(user_ids.select(*key, "user_id"), key)
+    collab = typed.where(F.col("request_type") == COLLABORATIVE).join(user_ids.select(*key, "user_id").hint("merge"), key)
     cf = recommend_cf(collab.select("user_id"), interactions, merchants, n)
-    cf_rows = collab.join(cf, "user_id")
+    cf_rows = collab.hint("merge").join(cf, "user_id")
     by_tags = typed.where(F.col("request_type") == "by_tags").join(
-        tags.select(*key, F.col("cuisine").alias("cuisine_tag"), F.col("price_range").alias("price_tag")), key)
-    tag_rows = join_on_tags(by_tags, tag_lists(by_tags, merchants, n))
+        tags.select(*key, F.col("cuisine").alias("cuisine_tag"), F.col("price_range").alias("price_tag")).hint("merge"), key)
+    tag_rows = join_on_tags(by_tags.hint("merge"), tag_lists(by_tags, merchants, n))
     popular = _popular_for(typed.where(F.col("request_type") == POPULAR), merchants, n)
     cols = [*key, "request_type", F.col("rank").cast("int").alias("rank"), "merchant_id", "merchant_name",
             "score", "strategy"]
