@@ -1,6 +1,7 @@
 """Tables that grow with users and messages are joined by shuffling, even when their files are small."""
 
 from dinelake.operators import recommend as R
+from dinelake.operators.neighbours import nearest
 
 INTERACTIONS = "select * from values ('u1', 'm1', 3L), ('u2', 'm1', 2L), ('u2', 'm2', 5L) as t(user_id, merchant_id, interaction_count)"
 MERCHANTS = """select merchant_id, merchant_id as merchant_name, 'east' as area, 4.0D as score, 1L as total_orders, 60.0D as avg_order_amount
@@ -30,3 +31,10 @@ def test_messages_are_not_broadcast(spark, capsys):
     assert not joins
     assert sorted((r.turn, r["rank"], r.merchant_id) for r in found.collect()) == [
         (1, 1, "m2"), (2, 1, "m1"), (2, 2, "m2"), (3, 1, "m1"), (3, 2, "m2")]
+
+
+def test_rows_of_the_matrix_are_not_broadcast(spark, capsys):
+    cells = spark.sql("select * from values (1L, 'm1', 1.0D), (2L, 'm1', 2.0D), (3L, 'm2', 1.0D) as t(a, feature, weight)")
+    found = nearest(cells, cells.select("a"), 2)
+    assert "BroadcastHashJoin" not in plan_of(found, capsys)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2, 1.0), (2, 1, 1.0)]
