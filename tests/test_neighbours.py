@@ -2,6 +2,7 @@
 
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -59,6 +60,19 @@ def test_rows_with_many_columns_take_no_longer_than_their_cells(spark):
     assert found == expected
 
 
+def test_a_search_takes_no_memory_for_rows_it_does_not_meet():
+    size = 200_000
+    rows = np.concatenate([np.arange(size), np.arange(10)])
+    weights = np.concatenate([np.linspace(0.1, 0.9, size), np.full(10, 0.4)])
+    part = neighbours._Part(rows, weights, np.array([size, 10]), size, 5000)
+    tracemalloc.start()
+    near, cosines = part.closest(np.array([0, 1]), np.array([0.6, 0.8]), 3, 2048)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(near) == [size - 3, size - 2, size - 1] and np.allclose(sorted(cosines), 0.6 * weights[size - 3 : size])
+    assert peak < size
+
+
 def test_similar_merchants(spark):
     matrix = spark.createDataFrame([("u1", "m1", 1.0), ("u1", "m2", 1.0), ("u1", "m3", 1.0), ("u2", "m1", 1.0), ("u2", "m4", 2.0), ("u3", "m5", 1.0)],
                                    "user_id string, merchant_id string, weight double")
