@@ -95,3 +95,17 @@ def test_backtest_counts_later_merchants(spark):
     assert rows == {"collaborative": (2, 2, 2, 1, 1, 0.5, 0.5, 0.5), "popular": (2, 2, 4, 1, 1, 0.25, 0.5, 0.5)}
     nothing = R.backtest(frame([]), popular, training, frame([])).collect()
     assert [tuple(r)[1:] for r in nothing] == [(0, 0, 0, 0, 0, None, None, None)] * 2
+
+
+def test_all_cosines_match_all_pairs_over_several_blocks(spark, cells, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 16)
+    matrix = spark.createDataFrame([(f"u{a:02}", f, w) for (a, f), w in cells.items()], "user_id string, merchant_id string, weight double")
+    targets = spark.createDataFrame([(f"u{a:02}",) for a in (0, 3, 3, 75, 80, 99)] + [(None,)], "user_id string")
+    similar = R.user_similarity(matrix, targets)
+    found = {a: [] for a in {row for row, _ in cells} & {0, 3, 75, 80}}
+    for r in similar.collect():
+        found[int(r.user_id[1:])].append((int(r.other_user_id[1:]), round(r.similarity, 9)))
+    expected = all_pairs(cells, 100)
+    assert {a: sorted(near) for a, near in found.items()} == {a: sorted(expected[a]) for a in found}
+    plan = similar._jdf.queryExecution().optimizedPlan().toString()
+    assert not {"Join", "Aggregate"} & set(plan.split("FlatMapGroupsInArrow")[0].split())  # no pair is joined or grouped afterwards
