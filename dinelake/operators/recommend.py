@@ -300,11 +300,11 @@ def merge_recommendations(cf_lists: DataFrame, tag_lists: DataFrame, n: int = 10
                   .agg(F.min(F.struct("_list", "_req", "rank", "merchant_id", "score", "strategy"))
                        .alias("it"))
                   .select("user_id", "merchant_name", "it.*"))
-    counts = first.groupBy("user_id").agg(F.count(F.lit(1)).alias("unique_count"))
-    top = top_k_per_group(first, ["user_id"],
+    counted = first.withColumn("unique_count", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+    top = top_k_per_group(counted, ["user_id"],
                           [F.col("score").desc_nulls_last(), F.col("_list"), F.col("_req"), F.col("rank")],
                           n, "merged_rank")
-    return top.join(counts, "user_id").select(
+    return top.select(
         "user_id", F.col("merged_rank").cast("int"), "merchant_id", "merchant_name", "score",
         "strategy", F.col("unique_count").cast("long"))
 
