@@ -329,9 +329,7 @@ def explain_recommendations(cf_lists: DataFrame, tag_lists: DataFrame, requests:
     tg = tag_lists.join(tags_of, "request_id").select(
         F.col("request_id").cast("string").alias("list_key"), "strategy", "rank", *MERCHANT_COLUMNS,
         "cuisine_tag", "price_tag")
-    rows = cf.unionByName(tg)
-    sizes = rows.groupBy("list_key", "strategy").agg(F.count(F.lit(1)).alias("total_found"))
-    out = rows.join(sizes, ["list_key", "strategy"])
+    out = cf.unionByName(tg).withColumn("total_found", F.count(F.lit(1)).over(Window.partitionBy("list_key", "strategy")))
     return out.select("list_key", "strategy", F.col("rank").cast("int"), "merchant_name", "score",
                       "total_orders", "avg_order_amount", "area",
                       reason(F.col("strategy"), F.col("cuisine_tag"), F.col("price_tag"))

@@ -110,3 +110,27 @@ def test_merge_keeps_first_per_name(spark):
     rows = R.merge_recommendations(cf, tags).orderBy("merged_rank").collect()
     assert [r.merchant_id for r in rows] == ["m2", "m1", "m4"]
     assert {r.unique_count for r in rows} == {3}
+
+
+def reads(df):
+    """How often the plan reads a range."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Range (")
+
+
+def test_neighbours_are_searched_once(spark, interactions, merchants):
+    near = spark.range(1, 3).selectExpr("concat('v', id) as user_id", "concat('v', id + 1) as neighbour_id")
+    found = R.cf_candidates(near, interactions)
+    assert reads(found) == 1
+    assert sorted(map(tuple, found.collect())) == [("v2", "r2")]
+    assert reads(R.lists_from_neighbours(near, interactions, merchants)) == 1
+
+
+def test_lists_are_made_once_for_display_and_merging(spark, merchants):
+    requests = spark.createDataFrame([(7, "v1", "火锅", None)], "request_id bigint, user_id string, cuisine_tag string, price_tag string")
+    tags = R.recommend_by_tags(requests, merchants, 2)
+    lists = spark.range(1, 4).selectExpr("'v1' as user_id", "cast(id as int) as rank", "concat('r', id) as merchant_id").join(
+        merchants, "merchant_id").withColumn("strategy", F.lit(R.COLLABORATIVE))
+    merged, shown = R.merge_recommendations(lists, tags), R.explain_recommendations(lists, tags, requests)
+    assert reads(merged) == reads(shown) == 1
+    assert [(r.merchant_id, r.unique_count) for r in merged.orderBy("merged_rank").collect()] == [("r2", 3), ("r1", 3), ("r3", 3)]
+    assert sorted((r.list_key, r.rank, r.total_found) for r in shown.collect()) == [("7", 1, 1), ("v1", 1, 3), ("v1", 2, 3), ("v1", 3, 3)]
